@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapidary.plans import approx as ap
+from lapidary.plans import baskets as bk
 from lapidary.plans import customers as cu
 from lapidary.plans import history as hi
 from lapidary.plans import maintenance as mt
+from lapidary.plans import models as md
 from lapidary.plans import quality as qa
 from lapidary.plans import reports as rp
 from lapidary.plans import warehouse as wh
@@ -268,3 +271,55 @@ def top_liked_products_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return cu.customer_identity_clusters(_feeds(spark, folder))
+
+
+# ---- approximate answers and samples ---------------------------------------------
+
+def approx_buyers_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_buyers_by_category_month(_feeds(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_order_value_quantiles(_feeds(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_heavy_hitter_products(_feeds(spark, folder))
+
+
+def approx_daily_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_daily_active_buyers(_feeds(spark, folder))
+
+
+def sampled_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.sampled_order_audit(_feeds(spark, folder))
+
+
+# ---- baskets, likes and models ------------------------------------------------------
+
+def product_pair_copurchase(spark: SparkSession, folder: str) -> DataFrame:
+    return bk.product_pair_copurchase(_feeds(spark, folder))
+
+
+def product_similarity_from_likes(spark: SparkSession, folder: str) -> DataFrame:
+    return bk.product_similarity_from_likes(_feeds(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return md.product_recommendations(_feeds(spark, folder))
+
+
+def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    return md.cancellation_model(_feeds(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return md.customer_segments(_feeds(spark, folder))
+
+
+def repurchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return md.repurchase_propensity(_feeds(spark, folder))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return md.category_demand_forecast(_feeds(spark, folder))
