@@ -323,3 +323,26 @@ def repurchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return md.category_demand_forecast(_feeds(spark, folder))
+
+
+# ---- pipelines (write tables below the session's shared checkpoint folder) -----------
+
+def _store(spark: SparkSession, purpose: str):
+    from lapidary.plans.store import TableStore
+    from lapidary.session import new_work_dir
+    return TableStore(spark, new_work_dir(spark, purpose))
+
+
+def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    from lapidary.plans.pipeline import run_operational
+    return run_operational(_feeds(spark, folder), _store(spark, "store"))
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    from lapidary.plans.pipeline import run_warehouse
+    return run_warehouse(_feeds(spark, folder), _store(spark, "warehouse"))
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from lapidary.plans.pipeline import nightly_refresh as refresh
+    return refresh(_feeds(spark, folder), _store(spark, "nightly"))

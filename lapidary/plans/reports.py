@@ -74,13 +74,15 @@ def top_products(feeds, as_of=DEFAULT_AS_OF, n: int = 5) -> DataFrame:
                        .limit(n))
 
 
-def _facts_as_of(feeds, as_of):
-    wh = build_warehouse_tables(feeds.cut(as_of))
-    return wh
+def _facts_as_of(feeds, as_of, warehouse=None):
+    """The warehouse as daily loads up to ``as_of`` leave it (or the one given)."""
+    if warehouse is not None:
+        return warehouse
+    return build_warehouse_tables(feeds.cut(as_of))
 
 
-def monthly_orders(feeds, as_of=DEFAULT_AS_OF) -> DataFrame:
-    wh = _facts_as_of(feeds, as_of)
+def monthly_orders(feeds, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    wh = _facts_as_of(feeds, as_of, warehouse)
     since = previous_year_start(as_of)
     t = wh.tables["dim_time"].where(F.col("date") >= F.lit(since)).select("time_key", "year", "month")
     return (wh.tables["fact_sales"].select("order_id", "time_key").join(F.broadcast(t), "time_key")
@@ -89,8 +91,8 @@ def monthly_orders(feeds, as_of=DEFAULT_AS_OF) -> DataFrame:
               .orderBy("year", "month"))
 
 
-def revenue_by_category(feeds, as_of=DEFAULT_AS_OF) -> DataFrame:
-    wh = _facts_as_of(feeds, as_of)
+def revenue_by_category(feeds, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    wh = _facts_as_of(feeds, as_of, warehouse)
     since = previous_year_start(as_of)
     t = wh.tables["dim_time"].where(F.col("date") >= F.lit(since)).select("time_key")
     facts = (wh.tables["fact_sales"].join(F.broadcast(t), "time_key")
