@@ -346,3 +346,21 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from lapidary.plans.pipeline import nightly_refresh as refresh
     return refresh(_feeds(spark, folder), _store(spark, "nightly"))
+
+
+def feed_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from lapidary.plans.exports import feed_csv_roundtrip as roundtrip
+    from lapidary.session import new_work_dir
+    return roundtrip(_feeds(spark, folder), new_work_dir(spark, "csv"))
+
+
+def export_warehouse_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    from lapidary.plans.exports import export_warehouse_partitioned as export
+    from lapidary.plans.store import TableStore
+    from lapidary.session import new_work_dir
+    root = new_work_dir(spark, "export")
+    return export(_feeds(spark, folder), root, TableStore(spark, root).new_run_id())
+
+
+def warehouse_delete_guard(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.warehouse_delete_guard(wh.build_warehouse_tables(_feeds(spark, folder)))

@@ -214,3 +214,37 @@ def rows_added_per_day(wh: Warehouse, run_days: DataFrame) -> DataFrame:
                                 F.coalesce("_n", F.lit(0)).cast("long").alias("rows_added")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def warehouse_delete_guard(wh: Warehouse, dates: DataFrame | None = None,
+                           customer_ids: DataFrame | None = None) -> DataFrame:
+    """Fact rows that reference dimension rows about to be deleted.
+
+    Defaults: every date of December 2022 and every customer_id divisible by 50
+    (all its versions).  An empty result means the delete may proceed.
+    """
+    import datetime as _dt
+    dt_ = wh.tables["dim_time"]
+    dc = wh.tables["dim_customer"]
+    if dates is None:
+        doomed_t = dt_.where(F.col("date").between(F.lit(_dt.date(2022, 12, 1)),
+                                                  F.lit(_dt.date(2022, 12, 31))))
+    else:
+        doomed_t = dt_.join(dates.select("date"), "date", "left_semi")
+    if customer_ids is None:
+        doomed_c = dc.where(F.col("customer_id") % 50 == 0)
+    else:
+        doomed_c = dc.join(customer_ids.select("customer_id"), "customer_id", "left_semi")
+    tk = doomed_t.select(F.col("time_key").alias("key_value"))
+    ck = doomed_c.select(F.col("customer_key").alias("key_value"))
+    out = None
+    for fact in ("fact_sales", "fact_shipping"):
+        f = wh.tables[fact]
+        for col, keys in (("time_key", tk), ("customer_key", ck)):
+            hit = (f.select("order_id", F.col(col).alias("key_value"))
+                    .where(F.col("key_value").isNotNull())
+                    .join(keys, "key_value", "left_semi")
+                    .select(F.lit(fact).alias("fact"), "order_id", F.lit(col).alias("blocking"),
+                            "key_value"))
+            out = hit if out is None else out.unionByName(hit)
+    return out
