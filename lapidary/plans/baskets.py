@@ -82,3 +82,33 @@ def product_similarity_from_likes(feeds, min_common: int = 3, k: int = 10) -> Da
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                 .select("product_id", "neighbor_id", "common", "cosine",
                         F.col("rank").cast("int")))
+
+
+# ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------
+
+PRODUCT_PAIR_COPURCHASE_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id
+           FROM (SELECT DISTINCT line_id, order_id, product_id FROM order_line_feed)),
+     n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+     c AS (SELECT product_id, count(*) AS k FROM b GROUP BY 1),
+     p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+           FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+           GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT product_a, product_b, orders,
+       CAST(orders AS DOUBLE) * n.n / (ca.k * cb.k) AS lift
+FROM p, n, c ca, c cb WHERE ca.product_id = product_a AND cb.product_id = product_b
+"""
+
+PRODUCT_SIMILARITY_FROM_LIKES_SQL = """
+WITH l AS (SELECT DISTINCT customer_id, product_id FROM product_likes),
+     c AS (SELECT product_id, count(*) AS k FROM l GROUP BY 1),
+     p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS common
+           FROM l x JOIN l y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id
+           GROUP BY 1, 2 HAVING count(*) >= 3),
+     s AS (SELECT a, b, common, common / sqrt(ca.k * cb.k) AS cosine
+           FROM p JOIN c ca ON ca.product_id = a JOIN c cb ON cb.product_id = b),
+     r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY cosine DESC, common DESC, b) AS rank
+           FROM s)
+SELECT a AS product_id, b AS neighbor_id, common, cosine, CAST(rank AS INT) AS rank
+FROM r WHERE rank <= 10
+"""

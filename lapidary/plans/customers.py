@@ -159,3 +159,84 @@ def customer_identity_clusters(feeds, as_of=dt.date(9999, 12, 31), max_rounds: i
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(size, "label").where(F.col("cluster_size") >= 2)
                   .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+# ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------
+
+_BUYER_ORDERS = """
+o AS (SELECT * FROM order_feed
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1),
+b AS (SELECT * FROM o WHERE customer_id IS NOT NULL),
+lines AS (SELECT DISTINCT line_id, order_id, product_id, quantity, price FROM order_line_feed)
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = "WITH " + _BUYER_ORDERS + """
+, rev AS (SELECT order_id, sum(quantity * price) AS r FROM lines GROUP BY order_id)
+SELECT b.customer_id, count(*) AS orders, min(created_at) AS first_order_at,
+       max(created_at) AS last_order_at,
+       CAST(coalesce(sum(rev.r), 0) AS DECIMAL(38,2)) AS gross_revenue,
+       CAST(coalesce(sum(CASE WHEN coalesce(lower(trim(order_status)) NOT IN ('cancelled', 'returned'),
+                                            TRUE) THEN rev.r END), 0) AS DECIMAL(38,2)) AS net_revenue
+FROM b LEFT JOIN rev ON rev.order_id = b.order_id GROUP BY b.customer_id
+"""
+
+RFM_SCORES_SQL = "WITH " + _BUYER_ORDERS + """
+, rev AS (SELECT order_id, sum(quantity * price) AS r FROM lines GROUP BY order_id),
+  k AS (SELECT * FROM b WHERE created_at < TIMESTAMP '2025-01-01 00:00:00'
+        AND coalesce(lower(trim(order_status)) NOT IN ('cancelled', 'returned'), TRUE)),
+  per AS (SELECT k.customer_id,
+                 CAST(DATE '2025-01-01' - CAST(max(created_at) AS DATE) AS INT) AS recency_days,
+                 count(*) AS frequency,
+                 CAST(coalesce(sum(rev.r), 0) AS DECIMAL(38,2)) AS monetary
+          FROM k LEFT JOIN rev ON rev.order_id = k.order_id GROUP BY k.customer_id),
+  n AS (SELECT count(*) AS n FROM per)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(5 - floor(5 * (rank() OVER (ORDER BY recency_days) - 1) / n) AS INT) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n) AS INT) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INT) AS m_score
+FROM per, n
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = "WITH " + _BUYER_ORDERS + """
+, m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', created_at) AS DATE) AS month
+        FROM b WHERE created_at IS NOT NULL),
+  c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+  s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+  a AS (SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, m.month) AS INT) AS months_since,
+               count(*) AS active
+        FROM m JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT a.cohort_month, months_since, active, cohort_size,
+       CAST(active AS DOUBLE) / cohort_size AS retention
+FROM a JOIN s USING (cohort_month)
+"""
+
+REPEAT_PURCHASE_INTERVALS_SQL = "WITH " + _BUYER_ORDERS + """
+, g AS (SELECT customer_id,
+               datediff('minute', lag(created_at) OVER (PARTITION BY customer_id
+                                                        ORDER BY created_at, order_id),
+                        created_at) AS gap
+        FROM b WHERE created_at IS NOT NULL)
+SELECT customer_id, count(*) AS orders, min(gap) AS min_gap_minutes, max(gap) AS max_gap_minutes,
+       avg(gap) / 1440.0 AS mean_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+LIKES_TO_ORDERS_CONVERSION_SQL = "WITH " + _BUYER_ORDERS + """
+, lk AS (SELECT customer_id, product_id, min(liked_at) AS t FROM product_likes GROUP BY 1, 2),
+  bought AS (SELECT b.customer_id, l.product_id, max(b.created_at) AS last_at
+             FROM lines l JOIN b ON l.order_id = b.order_id
+             WHERE b.created_at IS NOT NULL GROUP BY 1, 2)
+SELECT lk.product_id, count(*) AS likers,
+       CAST(sum(CASE WHEN bought.last_at > lk.t THEN 1 ELSE 0 END) AS BIGINT) AS converted,
+       sum(CASE WHEN bought.last_at > lk.t THEN 1 ELSE 0 END) / count(*) AS conversion
+FROM lk LEFT JOIN bought USING (customer_id, product_id) GROUP BY lk.product_id
+"""
+
+TOP_LIKED_PRODUCTS_MONTHLY_SQL = """
+WITH g AS (SELECT CAST(date_trunc('month', liked_at) AS DATE) AS month, product_id,
+                  count(DISTINCT customer_id) AS likers
+           FROM product_likes GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY likers DESC, product_id) AS rank
+           FROM g)
+SELECT month, product_id, likers, CAST(rank AS INT) AS rank FROM r WHERE rank <= 10
+"""

@@ -93,3 +93,53 @@ def point_in_time_sales(feeds) -> DataFrame:
             & (dim["_e"].isNull() | (dim["_e"] >= orders["order_date"])))
     return orders.join(dim, cond, "left").select("order_id", "customer_id", "order_date",
                                                  "customer_key", "email", "address")
+
+
+# ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------
+
+CUSTOMER_CURRENT_STATE_SQL = """
+WITH r AS (SELECT DISTINCT customer_id, feed_date, full_name, email, password, phone, created_at
+           FROM customer_feed),
+     w AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY feed_date) AS i,
+                  lag(full_name) OVER x AS pf, lag(email) OVER x AS pe, lag(password) OVER x AS pp,
+                  lag(phone) OVER x AS ph, lag(created_at) OVER x AS pc
+           FROM r WINDOW x AS (PARTITION BY customer_id ORDER BY feed_date)),
+     chg AS (SELECT customer_id, CAST(sum(CASE WHEN i > 1 AND (
+                 full_name IS DISTINCT FROM pf OR email IS DISTINCT FROM pe
+                 OR password IS DISTINCT FROM pp OR phone IS DISTINCT FROM ph
+                 OR created_at IS DISTINCT FROM pc) THEN 1 ELSE 0 END) AS INT) AS changes,
+                 min(feed_date) AS first_seen, max(feed_date) AS last_seen
+             FROM w GROUP BY customer_id),
+     last AS (SELECT * FROM r
+              QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC) = 1)
+SELECT last.customer_id, full_name, email, password, phone, created_at, first_seen, last_seen, changes
+FROM last JOIN chg USING (customer_id)
+"""
+
+ORDER_CURRENT_STATE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_feed),
+     w AS (SELECT *, row_number() OVER x AS i, lag(order_status) OVER x AS ps
+           FROM r WINDOW x AS (PARTITION BY order_id ORDER BY feed_date)),
+     agg AS (SELECT order_id, min(feed_date) AS first_seen, max(feed_date) AS last_seen,
+                    CAST(sum(CASE WHEN i > 1 AND order_status IS DISTINCT FROM ps THEN 1 ELSE 0 END)
+                         AS INT) AS status_changes,
+                    max(CASE WHEN i = 1 THEN order_status END) AS first_status
+             FROM w GROUP BY order_id),
+     last AS (SELECT * FROM r
+              QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1)
+SELECT last.order_id, customer_id, address_id, total_cost, order_status, payment_method, created_at,
+       first_status, first_seen, last_seen, status_changes
+FROM last JOIN agg USING (order_id)
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT product_id, feed_date, price FROM product_feed),
+     w AS (SELECT *, row_number() OVER x AS i, lag(price) OVER x AS pp
+           FROM r WINDOW x AS (PARTITION BY product_id ORDER BY feed_date)),
+     s AS (SELECT product_id, price, feed_date FROM w
+           WHERE i = 1 OR price IS DISTINCT FROM pp)
+SELECT product_id, price, feed_date AS valid_from,
+       CAST(lead(feed_date) OVER y - INTERVAL 1 DAY AS DATE) AS valid_to,
+       lead(feed_date) OVER y IS NULL AS is_current
+FROM s WINDOW y AS (PARTITION BY product_id ORDER BY feed_date)
+"""

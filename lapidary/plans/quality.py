@@ -222,3 +222,139 @@ def late_line_audit(feeds) -> DataFrame:
                  F.sum("quantity").cast("long").alias("late_units"),
                  wide_money(F.sum(line_amount())).alias("late_revenue"),
                  F.max("feed_date").alias("last_line_date")))
+
+
+# ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------
+
+DUPLICATE_CUSTOMER_EMAILS_SQL = """
+WITH c AS (SELECT customer_id, lower(trim(email)) AS k FROM customer_feed
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC) = 1)
+SELECT k AS email_key, list_sort(list(DISTINCT customer_id)) AS customer_ids,
+       count(DISTINCT customer_id) AS accounts
+FROM c WHERE k IS NOT NULL GROUP BY k HAVING count(DISTINCT customer_id) >= 2
+"""
+
+REPEATED_LIKES_SQL = """
+SELECT customer_id, product_id, count(*) AS likes, min(liked_at) AS first_liked_at,
+       max(liked_at) AS last_liked_at
+FROM product_likes GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+ORPHAN_REFERENCES_SQL = """
+WITH c AS (SELECT DISTINCT customer_id AS id FROM customer_feed),
+     a AS (SELECT * FROM address_feed
+           QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY feed_date DESC) = 1),
+     p AS (SELECT DISTINCT product_id AS id FROM product_feed),
+     o AS (SELECT * FROM order_feed
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1),
+     l AS (SELECT DISTINCT line_id, order_id, product_id FROM order_line_feed),
+     refs AS (
+       SELECT 'address.customer_id' AS reference, customer_id AS v,
+              customer_id IN (SELECT id FROM c) AS hit FROM a
+       UNION ALL SELECT 'order.customer_id', customer_id, customer_id IN (SELECT id FROM c) FROM o
+       UNION ALL SELECT 'order.address_id', address_id,
+                        address_id IN (SELECT address_id FROM a) FROM o
+       UNION ALL SELECT 'line.order_id', order_id, order_id IN (SELECT order_id FROM o) FROM l
+       UNION ALL SELECT 'line.product_id', product_id, product_id IN (SELECT id FROM p) FROM l
+       UNION ALL SELECT 'like.customer_id', customer_id, customer_id IN (SELECT id FROM c)
+                 FROM product_likes
+       UNION ALL SELECT 'like.product_id', product_id, product_id IN (SELECT id FROM p)
+                 FROM product_likes)
+SELECT reference, count(*) AS child_rows,
+       CAST(sum(CASE WHEN v IS NOT NULL AND NOT hit THEN 1 ELSE 0 END) AS BIGINT) AS orphan_rows,
+       count(DISTINCT CASE WHEN v IS NOT NULL AND NOT hit THEN v END) AS orphan_ids
+FROM refs GROUP BY reference
+"""
+
+DEFAULT_ADDRESS_CONFLICTS_SQL = """
+WITH c AS (SELECT DISTINCT customer_id FROM customer_feed),
+     a AS (SELECT * FROM address_feed
+           QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY feed_date DESC) = 1),
+     s AS (SELECT c.customer_id, count(a.address_id) AS addresses,
+                  count(CASE WHEN a.is_default THEN 1 END) AS defaults,
+                  min(CASE WHEN a.is_default THEN a.address_id END) AS chosen_address_id
+           FROM c LEFT JOIN a ON a.customer_id = c.customer_id GROUP BY c.customer_id)
+SELECT * FROM s WHERE defaults = 0 OR defaults >= 2
+"""
+
+MASKED_CUSTOMER_EXPORT_SQL = """
+WITH c AS (SELECT * FROM customer_feed
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC) = 1)
+SELECT customer_id, full_name AS name,
+       CASE WHEN strpos(email, '@') > 0
+            THEN lower(trim(string_split(email, '@')[-1])) END AS email_domain,
+       CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 4
+            THEN right(regexp_replace(phone, '[^0-9]', '', 'g'), 4) END AS phone_last4,
+       created_at
+FROM c
+"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = """
+WITH o AS (SELECT * FROM order_feed
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1),
+     l AS (SELECT order_id, sum(quantity * price) AS t, count(*) AS n
+           FROM (SELECT DISTINCT line_id, order_id, quantity, price FROM order_line_feed)
+           GROUP BY order_id),
+     j AS (SELECT o.order_id, o.total_cost, CAST(coalesce(l.t, 0) AS DECIMAL(38,2)) AS line_total,
+                  coalesce(l.n, 0) AS lines FROM o LEFT JOIN l ON l.order_id = o.order_id)
+SELECT order_id, total_cost, line_total, CAST(total_cost - line_total AS DECIMAL(38,2)) AS difference,
+       lines FROM j WHERE total_cost <> line_total
+"""
+
+LATE_LINE_AUDIT_SQL = """
+WITH o AS (SELECT order_id, min(feed_date) AS loaded_on FROM order_feed GROUP BY order_id),
+     l AS (SELECT DISTINCT line_id, order_id, quantity, price, feed_date FROM order_line_feed)
+SELECT o.order_id, o.loaded_on, count(*) AS late_lines, CAST(sum(l.quantity) AS BIGINT) AS late_units,
+       CAST(sum(l.quantity * l.price) AS DECIMAL(38,2)) AS late_revenue,
+       max(l.feed_date) AS last_line_date
+FROM l JOIN o ON l.order_id = o.order_id WHERE l.feed_date > o.loaded_on
+GROUP BY o.order_id, o.loaded_on
+"""
+
+VALIDATE_FEEDS_SQL = """
+WITH r AS (
+  SELECT 'customer_feed' AS feed, customer_id AS row_id, feed_date, 'missing full_name' AS reason
+    FROM customer_feed WHERE full_name IS NULL
+  UNION ALL SELECT 'customer_feed', customer_id, feed_date, 'missing email' FROM customer_feed
+    WHERE email IS NULL
+  UNION ALL SELECT 'customer_feed', customer_id, feed_date, 'missing password' FROM customer_feed
+    WHERE password IS NULL
+  UNION ALL SELECT 'address_feed', address_id, feed_date, 'missing address_line1' FROM address_feed
+    WHERE address_line1 IS NULL
+  UNION ALL SELECT 'address_feed', address_id, feed_date, 'missing city' FROM address_feed
+    WHERE city IS NULL
+  UNION ALL SELECT 'address_feed', address_id, feed_date, 'missing state' FROM address_feed
+    WHERE state IS NULL
+  UNION ALL SELECT 'address_feed', address_id, feed_date, 'missing country' FROM address_feed
+    WHERE country IS NULL
+  UNION ALL SELECT 'address_feed', address_id, feed_date, 'unknown customer_id' FROM address_feed
+    WHERE customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)
+  UNION ALL SELECT 'product_feed', product_id, feed_date, 'missing name' FROM product_feed
+    WHERE name IS NULL
+  UNION ALL SELECT 'product_feed', product_id, feed_date, 'missing price' FROM product_feed
+    WHERE price IS NULL
+  UNION ALL SELECT 'product_feed', product_id, feed_date, 'missing category_name' FROM product_feed
+    WHERE category_name IS NULL
+  UNION ALL SELECT 'order_feed', order_id, feed_date, 'missing total_cost' FROM order_feed
+    WHERE total_cost IS NULL
+  UNION ALL SELECT 'order_feed', order_id, feed_date, 'missing payment_method' FROM order_feed
+    WHERE payment_method IS NULL
+  UNION ALL SELECT 'order_feed', order_id, feed_date, 'unknown customer_id' FROM order_feed
+    WHERE customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)
+  UNION ALL SELECT 'order_feed', order_id, feed_date, 'unknown address_id' FROM order_feed
+    WHERE address_id IS NOT NULL
+      AND address_id NOT IN (SELECT address_id FROM address_feed WHERE address_id IS NOT NULL)
+  UNION ALL SELECT 'order_line_feed', line_id, feed_date, 'missing quantity' FROM order_line_feed
+    WHERE quantity IS NULL
+  UNION ALL SELECT 'order_line_feed', line_id, feed_date, 'missing price' FROM order_line_feed
+    WHERE price IS NULL
+  UNION ALL SELECT 'order_line_feed', line_id, feed_date, 'unknown order_id' FROM order_line_feed
+    WHERE order_id IS NOT NULL
+      AND order_id NOT IN (SELECT order_id FROM order_feed WHERE order_id IS NOT NULL)
+  UNION ALL SELECT 'order_line_feed', line_id, feed_date, 'unknown product_id' FROM order_line_feed
+    WHERE product_id IS NOT NULL
+      AND product_id NOT IN (SELECT product_id FROM product_feed WHERE product_id IS NOT NULL))
+SELECT * FROM r
+"""

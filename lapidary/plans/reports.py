@@ -257,7 +257,7 @@ def monthly_revenue_growth(feeds) -> DataFrame:
     def growth(k):
         prev = F.lag("revenue", k).over(w)
         return F.when(prev.isNull() | (prev == 0), F.lit(None).cast("double")).otherwise(
-            (F.col("revenue") / prev - 1).cast("double"))
+            F.col("revenue").cast("double") / prev.cast("double") - 1)
 
     return series.select("month", "revenue", growth(1).alias("mom_growth"),
                          growth(12).alias("yoy_growth"))
@@ -277,3 +277,166 @@ def sales_rollup(feeds) -> DataFrame:
               .when(F.col("_gid") == 3, 2).otherwise(3))
     return g.select(level.cast("int").alias("level"), "category", "brand", "material",
                     "units", "revenue")
+
+
+# ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------
+# Independent statements of what the reports return, with as_of = 2025-01-15.
+
+ORDERS_PER_CUSTOMER_SQL = """
+WITH o AS (SELECT * FROM order_feed WHERE feed_date <= DATE '2025-01-15'
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1),
+     c AS (SELECT * FROM customer_feed WHERE feed_date <= DATE '2025-01-15'
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC) = 1)
+SELECT c.full_name AS customer_name, count(*) AS total_orders
+FROM o JOIN c ON o.customer_id = c.customer_id
+WHERE o.created_at >= TIMESTAMP '2024-12-01 00:00:00'
+GROUP BY c.full_name
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH l AS (SELECT DISTINCT line_id, product_id FROM order_line_feed
+           WHERE feed_date <= DATE '2025-01-15'),
+     p AS (SELECT * FROM product_feed WHERE feed_date <= DATE '2025-01-15'
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY feed_date DESC) = 1)
+SELECT p.name AS product_name, count(*) AS times_ordered
+FROM l JOIN p ON l.product_id = p.product_id
+GROUP BY p.name ORDER BY times_ordered DESC, product_name LIMIT 5
+"""
+
+REVENUE_BY_CATEGORY_LINES_SQL = """
+WITH o AS (SELECT * FROM order_feed WHERE feed_date <= DATE '2025-01-15'
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1),
+     l AS (SELECT DISTINCT line_id, order_id, product_id, quantity, price FROM order_line_feed
+           WHERE feed_date <= DATE '2025-01-15'),
+     p AS (SELECT * FROM product_feed WHERE feed_date <= DATE '2025-01-15'
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY feed_date DESC) = 1)
+SELECT p.category_name AS product_category,
+       CAST(sum(l.quantity * l.price) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(l.quantity) AS BIGINT) AS units, count(DISTINCT l.order_id) AS orders
+FROM l JOIN o ON l.order_id = o.order_id LEFT JOIN p ON l.product_id = p.product_id
+WHERE o.created_at >= TIMESTAMP '2024-01-01 00:00:00'
+GROUP BY 1
+"""
+
+_CURRENT_ORDERS = """
+cur AS (SELECT * FROM order_feed
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1),
+lines AS (SELECT DISTINCT line_id, order_id, product_id, quantity, price, feed_date
+          FROM order_line_feed)
+"""
+
+PRODUCT_DAILY_SALES_SQL = "WITH " + _CURRENT_ORDERS + """
+SELECT l.product_id, CAST(o.created_at AS DATE) AS date, count(*) AS lines,
+       CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.quantity * l.price) AS DECIMAL(38,2)) AS revenue
+FROM lines l JOIN cur o ON l.order_id = o.order_id
+WHERE o.created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_STATUS_BY_MONTH_SQL = "WITH " + _CURRENT_ORDERS + """
+SELECT CAST(year(created_at) AS INT) AS year, CAST(month(created_at) AS INT) AS month,
+       CASE lower(trim(order_status)) WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
+            WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled'
+            WHEN 'returned' THEN 'Returned' ELSE 'Unknown' END AS status,
+       count(*) AS orders, CAST(sum(total_cost) AS DECIMAL(38,2)) AS value
+FROM cur GROUP BY 1, 2, 3
+"""
+
+PAYMENT_MIX_BY_MONTH_SQL = "WITH " + _CURRENT_ORDERS + """
+, g AS (SELECT CAST(year(created_at) AS INT) AS year, CAST(month(created_at) AS INT) AS month,
+              payment_method, count(*) AS orders, CAST(sum(total_cost) AS DECIMAL(38,2)) AS value
+       FROM cur WHERE created_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY year, month) AS order_share
+FROM g
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+WITH lines AS (SELECT DISTINCT line_id, product_id, quantity FROM order_line_feed),
+     p AS (SELECT product_id, trim(category_name) AS category FROM product_feed
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY feed_date DESC) = 1),
+     u AS (SELECT p.category, l.product_id, CAST(sum(l.quantity) AS BIGINT) AS units
+           FROM lines l JOIN p ON l.product_id = p.product_id
+           WHERE p.category IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY category
+                                        ORDER BY units DESC NULLS LAST, product_id) AS rank
+           FROM u)
+SELECT category, product_id, units, CAST(rank AS INT) AS rank FROM r WHERE rank <= 10
+"""
+
+DAILY_SALES_CALENDAR_SQL = "WITH " + _CURRENT_ORDERS + """
+, o AS (SELECT order_id, CAST(created_at AS DATE) AS d FROM cur WHERE created_at IS NOT NULL),
+  days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS date
+           FROM o),
+  oc AS (SELECT d, count(*) AS n FROM o GROUP BY d),
+  rv AS (SELECT o.d, sum(l.quantity * l.price) AS r FROM lines l JOIN o ON l.order_id = o.order_id
+         GROUP BY o.d),
+  cal AS (SELECT days.date, CAST(coalesce(oc.n, 0) AS BIGINT) AS orders,
+                 CAST(coalesce(rv.r, 0) AS DECIMAL(38,2)) AS revenue
+          FROM days LEFT JOIN oc ON oc.d = days.date LEFT JOIN rv ON rv.d = days.date)
+SELECT *, CAST(sum(revenue) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+               AS DECIMAL(38,2)) AS revenue_7d
+FROM cal
+"""
+
+CANCELLATION_RATE_BY_SEGMENT_SQL = "WITH " + _CURRENT_ORDERS + """
+SELECT payment_method,
+       CASE WHEN total_cost < 100 THEN 'under 100' WHEN total_cost < 500 THEN '100-499.99'
+            WHEN total_cost < 2000 THEN '500-1999.99' ELSE '2000 and over' END AS band,
+       count(*) AS orders,
+       CAST(sum(CASE WHEN lower(trim(order_status)) = 'cancelled' THEN 1 ELSE 0 END) AS BIGINT)
+         AS cancelled,
+       sum(CASE WHEN lower(trim(order_status)) = 'cancelled' THEN 1 ELSE 0 END) / count(*) AS rate
+FROM cur GROUP BY 1, 2
+"""
+
+ORDER_VALUE_PERCENTILES_SQL = "WITH " + _CURRENT_ORDERS + """
+, o AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, total_cost
+        FROM cur WHERE created_at IS NOT NULL),
+  r AS (SELECT month, total_cost,
+               row_number() OVER (PARTITION BY month ORDER BY total_cost) AS pos,
+               count(*) OVER (PARTITION BY month) AS n FROM o)
+SELECT month, count(*) AS orders,
+       max(CASE WHEN pos = CAST(ceil(50 * n / 100.0) AS BIGINT) THEN total_cost END) AS p50,
+       max(CASE WHEN pos = CAST(ceil(90 * n / 100.0) AS BIGINT) THEN total_cost END) AS p90,
+       max(CASE WHEN pos = CAST(ceil(99 * n / 100.0) AS BIGINT) THEN total_cost END) AS p99,
+       max(total_cost) AS max_value
+FROM r GROUP BY month
+"""
+
+MONTHLY_REVENUE_GROWTH_SQL = "WITH " + _CURRENT_ORDERS + """
+, o AS (SELECT order_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM cur
+        WHERE created_at IS NOT NULL),
+  months AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS month
+             FROM o),
+  rv AS (SELECT o.m, sum(l.quantity * l.price) AS r FROM lines l JOIN o ON l.order_id = o.order_id
+         GROUP BY o.m),
+  s AS (SELECT months.month, CAST(coalesce(rv.r, 0) AS DECIMAL(38,2)) AS revenue
+        FROM months LEFT JOIN rv ON rv.m = months.month)
+SELECT month, revenue,
+       CASE WHEN lag(revenue, 1) OVER w IS NULL OR lag(revenue, 1) OVER w = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / CAST(lag(revenue, 1) OVER w AS DOUBLE) - 1 END
+         AS mom_growth,
+       CASE WHEN lag(revenue, 12) OVER w IS NULL OR lag(revenue, 12) OVER w = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / CAST(lag(revenue, 12) OVER w AS DOUBLE) - 1 END
+         AS yoy_growth
+FROM s WINDOW w AS (ORDER BY month)
+"""
+
+SALES_ROLLUP_SQL = """
+WITH lines AS (SELECT DISTINCT line_id, product_id, quantity, price FROM order_line_feed),
+     p AS (SELECT * FROM product_feed
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY feed_date DESC) = 1),
+     j AS (SELECT p.category_name AS category, p.brand, p.material, l.quantity, l.price
+           FROM lines l LEFT JOIN p ON l.product_id = p.product_id)
+SELECT 0 AS level, category, brand, material, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) AS revenue FROM j GROUP BY category, brand, material
+UNION ALL
+SELECT 1, category, brand, NULL, CAST(sum(quantity) AS BIGINT),
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) FROM j GROUP BY category, brand
+UNION ALL
+SELECT 2, category, NULL, NULL, CAST(sum(quantity) AS BIGINT),
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) FROM j GROUP BY category
+UNION ALL
+SELECT 3, NULL, NULL, NULL, CAST(sum(quantity) AS BIGINT),
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) FROM j
+"""

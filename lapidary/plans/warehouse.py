@@ -248,3 +248,41 @@ def warehouse_delete_guard(wh: Warehouse, dates: DataFrame | None = None,
                             "key_value"))
             out = hit if out is None else out.unionByName(hit)
     return out
+
+
+# ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------
+
+CUSTOMER_SNAPSHOT_SQL = """
+WITH c AS (SELECT * FROM customer_feed WHERE feed_date <= DATE '2025-01-15'
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC) = 1),
+     a AS (SELECT * FROM address_feed WHERE feed_date <= DATE '2025-01-15'
+           QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY feed_date DESC) = 1),
+     d AS (SELECT customer_id, arg_min(address_line1 || ', ' || city || ', ' || state || ', ' || country,
+                                       address_id) AS address
+           FROM a WHERE is_default AND customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, c.full_name AS name, c.email, c.phone, d.address
+FROM c LEFT JOIN d ON d.customer_id = c.customer_id
+"""
+
+DIM_PRODUCT_SQL = """
+WITH f AS (SELECT * FROM product_feed
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY feed_date) = 1)
+SELECT row_number() OVER (ORDER BY feed_date, product_id) AS product_key, product_id, name,
+       category_name AS category, price, material, brand
+FROM f
+"""
+
+DIM_TIME_SQL = """
+WITH d AS (SELECT CAST(created_at AS DATE) AS date, min(feed_date) AS f FROM order_feed
+           WHERE created_at IS NOT NULL GROUP BY 1)
+SELECT row_number() OVER (ORDER BY f, date) AS time_key, date, CAST(day(date) AS INT) AS day,
+       CAST(month(date) AS INT) AS month, CAST(quarter(date) AS INT) AS quarter,
+       CAST(year(date) AS INT) AS year
+FROM d
+"""
+
+DIM_LOCATION_SQL = """
+WITH d AS (SELECT city, state, country, min(feed_date) AS f FROM address_feed GROUP BY 1, 2, 3)
+SELECT row_number() OVER (ORDER BY f, city, state, country) AS location_key, city, state, country
+FROM d
+"""
