@@ -49,15 +49,18 @@ class TableStore:
         return sorted(r[0] for r in rows)
 
     def done_days(self, layer: str) -> DataFrame:
-        return (self._progress().where(F.col("layer") == layer)
+        return (self._progress().where((F.col("layer") == layer) & F.col("day").isNotNull())
                 .select(F.col("day").alias("feed_date")).distinct())
 
     def new_run_id(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, layer: str, run: str, days: DataFrame) -> None:
+    def commit(self, layer: str, run: str, days: DataFrame | None = None) -> None:
+        """Record a run as committed, with the feed days it covered (if any)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        if days is None:
+            days = self.spark.createDataFrame([(None,)], "feed_date date")
         (days.select(F.lit(layer).alias("layer"), F.lit(run).alias("run"),
                      F.col("feed_date").alias("day"),
                      F.lit(now).cast("timestamp_ntz").alias("committed_at"))
