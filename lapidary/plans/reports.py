@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from lapidary.functions.exprs import (is_cancelled, line_amount, month_start,
                                       normalised_status, wide_money)
 from lapidary.operators.snapshot import distinct_lines, latest_rows
-from lapidary.plans.warehouse import build_warehouse_tables
+from lapidary.functions.joins import broadcast_if_small
+from lapidary.plans.warehouse import (address_as_of, first_order_rows, order_line_totals,
+                                      shipping_status)
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 
@@ -74,36 +76,59 @@ def top_products(feeds, as_of=DEFAULT_AS_OF, n: int = 5) -> DataFrame:
                        .limit(n))
 
 
-def _facts_as_of(feeds, as_of, warehouse=None):
-    """The warehouse as daily loads up to ``as_of`` leave it (or the one given)."""
-    if warehouse is not None:
-        return warehouse
-    return build_warehouse_tables(feeds.cut(as_of))
-
-
 def monthly_orders(feeds, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
-    wh = _facts_as_of(feeds, as_of, warehouse)
+    """Sales facts per month since January of the previous year.
+
+    With a stored ``warehouse`` the facts and the date dimension are read
+    from it.  Otherwise the facts loaded by ``as_of`` are derived from the
+    feeds directly: a fact's date key stands for the date of its order, so
+    the date dimension adds nothing but a join and is skipped.
+    """
     since = previous_year_start(as_of)
-    t = wh.tables["dim_time"].where(F.col("date") >= F.lit(since)).select("time_key", "year", "month")
-    return (wh.tables["fact_sales"].select("order_id", "time_key").join(F.broadcast(t), "time_key")
-              .groupBy("year", "month").agg(F.count("order_id").alias("total_orders"))
-              .select(F.col("year").cast("int"), F.col("month").cast("int"), "total_orders")
-              .orderBy("year", "month"))
+    if warehouse is not None:
+        t = (warehouse.tables["dim_time"].where(F.col("date") >= F.lit(since))
+             .select("time_key", "year", "month"))
+        facts = warehouse.tables["fact_sales"].select("order_id", "time_key").join(
+            broadcast_if_small(t), "time_key")
+    else:
+        orders = first_order_rows(feeds.cut(as_of)["order_feed"])
+        facts = (orders.where(F.col("created_at") >= F.lit(
+            dt.datetime.combine(since, dt.time())).cast("timestamp_ntz"))
+            .select("order_id", F.year("created_at").alias("year"),
+                    F.month("created_at").alias("month")))
+    return (facts.groupBy("year", "month").agg(F.count("order_id").alias("total_orders"))
+                 .select(F.col("year").cast("int"), F.col("month").cast("int"), "total_orders")
+                 .orderBy("year", "month"))
 
 
 def revenue_by_category(feeds, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
-    wh = _facts_as_of(feeds, as_of, warehouse)
+    """Each order's whole sales total credited to the category of every distinct product in it.
+
+    This is the shop's established figure and over-counts on purpose: an
+    order with two products of one category adds its total twice.  Products
+    match on product_id (never the surrogate key).
+    """
     since = previous_year_start(as_of)
-    t = wh.tables["dim_time"].where(F.col("date") >= F.lit(since)).select("time_key")
-    facts = (wh.tables["fact_sales"].join(F.broadcast(t), "time_key")
-               .select("total_sales",
-                       F.explode(F.array_distinct(F.filter("product_ids", lambda x: x.isNotNull())))
-                        .alias("product_id")))
-    prods = wh.tables["dim_product"].select("product_id", "category")
-    return (facts.join(prods, "product_id")
-                 .groupBy(F.col("category").alias("product_category"))
-                 .agg(wide_money(F.sum("total_sales")).alias("total_revenue"))
-                 .orderBy(F.desc_nulls_first("total_revenue"), F.asc("product_category")))
+    if warehouse is not None:
+        t = (warehouse.tables["dim_time"].where(F.col("date") >= F.lit(since))
+             .select("time_key"))
+        facts = warehouse.tables["fact_sales"].join(broadcast_if_small(t), "time_key")
+        prods = warehouse.tables["dim_product"].select("product_id", "category")
+    else:
+        cut = feeds.cut(as_of)
+        facts = (order_line_totals(cut["order_feed"], cut["order_line_feed"])
+                 .where(F.col("created_at") >= F.lit(
+                     dt.datetime.combine(since, dt.time())).cast("timestamp_ntz")))
+        prods = (latest_rows(cut["product_feed"], "product_id", earliest=True)
+                 .select("product_id", F.col("category_name").alias("category")))
+    exploded = facts.select(
+        "total_sales",
+        F.explode(F.array_distinct(F.filter("product_ids", lambda x: x.isNotNull())))
+        .alias("product_id"))
+    return (exploded.join(prods, "product_id")
+                    .groupBy(F.col("category").alias("product_category"))
+                    .agg(wide_money(F.sum("total_sales")).alias("total_revenue"))
+                    .orderBy(F.desc_nulls_first("total_revenue"), F.asc("product_category")))
 
 
 def revenue_by_category_lines(feeds, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -191,20 +216,22 @@ def daily_sales_calendar(feeds) -> DataFrame:
 
 
 def revenue_by_location_month(feeds) -> DataFrame:
-    wh = build_warehouse_tables(feeds)
-    sales = wh.tables["fact_sales"].select("order_id", "total_sales")
-    ship = wh.tables["fact_shipping"].select("order_id", "location_key", "shipping_status",
-                                             "shipping_date")
-    loc = wh.tables["dim_location"].select("location_key", "country", "state")
-    j = sales.join(ship, "order_id").join(F.broadcast(loc), "location_key", "left")
-    return (j.groupBy("country", "state", F.year("shipping_date").alias("year"),
-                      F.month("shipping_date").alias("month"))
-             .agg(F.count(F.lit(1)).alias("orders"),
-                  wide_money(F.sum("total_sales")).alias("sales"),
-                  F.sum((F.col("shipping_status") == "Delivered").cast("long")).alias("delivered"),
-                  F.sum((F.col("shipping_status") == "Cancelled").cast("long")).alias("cancelled"))
-             .select("country", "state", F.col("year").cast("int"), F.col("month").cast("int"),
-                     "orders", "sales", "delivered", "cancelled"))
+    """Sales per shipping country, state and month, as the sales and shipping facts hold them.
+
+    A shipping fact's location is the (city, state, country) of its order's
+    address on the load day, so the place is taken straight from that
+    address; the location key would only be joined back to the same text.
+    """
+    facts = order_line_totals(feeds["order_feed"], feeds["order_line_feed"])
+    located = address_as_of(facts, feeds["address_feed"])
+    return (located.groupBy("country", "state", F.year("created_at").alias("year"),
+                            F.month("created_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 wide_money(F.sum("total_sales")).alias("sales"),
+                 F.sum((shipping_status() == "Delivered").cast("long")).alias("delivered"),
+                 F.sum((shipping_status() == "Cancelled").cast("long")).alias("cancelled"))
+            .select("country", "state", F.col("year").cast("int"), F.col("month").cast("int"),
+                    "orders", "sales", "delivered", "cancelled"))
 
 
 def cancellation_rate_by_segment(feeds) -> DataFrame:

@@ -69,6 +69,21 @@ class TableStore:
     # ---- tables ------------------------------------------------------------------
     def write(self, layer: str, table: str, run: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.root}/{layer}/{table}/run={run}")
+        # An empty result leaves no data files, so record the write itself:
+        # the latest snapshot may legitimately be empty.
+        (self.spark.createDataFrame([(layer, table, run)], "layer string, tbl string, run string")
+             .coalesce(1).write.mode("append").parquet(f"{self.root}/_writes"))
+
+    def _latest_write(self, layer: str, table: str, runs: list[str]) -> str | None:
+        try:
+            w = self.spark.read.parquet(f"{self.root}/_writes")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        rows = (w.where((F.col("layer") == layer) & (F.col("tbl") == table)
+                        & F.col("run").isin(runs)).agg(F.max("run")).first())
+        return rows[0] if rows else None
 
     def read(self, layer: str, table: str, schema: T.StructType,
              snapshot: bool = False) -> DataFrame | None:
@@ -84,8 +99,8 @@ class TableStore:
                 return None
             raise
         if snapshot:
-            written = [r[0] for r in df.select("run").distinct().collect() if r[0] in runs]
-            if not written:
+            latest = self._latest_write(layer, table, runs)
+            if latest is None:
                 return None
-            return df.where(F.col("run") == max(written)).drop("run")
+            return df.where(F.col("run") == latest).drop("run")
         return df.where(F.col("run").isin(runs)).drop("run")

@@ -22,8 +22,6 @@ AQE can split when one account (the shop's walk-in account) is hot.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,26 +108,35 @@ def _time_key(orders: DataFrame, dim_t: DataFrame) -> DataFrame:
     return (orders.join(t, F.to_date(orders["created_at"]) == t["_td"], "left").drop("_td"))
 
 
-def fact_sales(order_feed: DataFrame, line_feed: DataFrame, dim_cust: DataFrame,
-               dim_t: DataFrame) -> DataFrame:
+def order_line_totals(order_feed: DataFrame, line_feed: DataFrame) -> DataFrame:
+    """Per order, as loaded on its first day: ids, product ids and line totals.
+
+    Lines count when they had arrived by the order's load day.  One shuffle
+    on order_id serves both the left join and the aggregation.
+    """
     orders = first_order_rows(order_feed).select("order_id", "load_day", "customer_id",
-                                                 "created_at")
+                                                 "address_id", "order_status", "created_at")
     lines = distinct_lines(line_feed).select(
         F.col("order_id").alias("_lo"), "line_id", "product_id", "quantity", "price",
         F.col("feed_date").alias("_lf"))
-    # One shuffle on order_id serves both the left join and the aggregation.
     joined = orders.join(lines, (orders["order_id"] == lines["_lo"])
                          & (lines["_lf"] <= orders["load_day"]), "left")
-    agg = joined.groupBy("order_id", "load_day", "customer_id", "created_at").agg(
+    return joined.groupBy("order_id", "load_day", "customer_id", "address_id", "order_status",
+                          "created_at").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("line_id", "product_id"))),
                     lambda x: x["product_id"]).alias("product_ids"),
         F.sum("quantity").alias("total_quantity"),
         F.sum(line_amount()).alias("total_sales"))
+
+
+def fact_sales(order_feed: DataFrame, line_feed: DataFrame, dim_cust: DataFrame,
+               dim_t: DataFrame) -> DataFrame:
+    agg = order_line_totals(order_feed, line_feed)
     facts = _time_key(_customer_key(agg, dim_cust), dim_t)
     return _shape(facts, "fact_sales", ("load_day",))
 
 
-def _address_as_of(orders: DataFrame, address_feed: DataFrame) -> DataFrame:
+def address_as_of(orders: DataFrame, address_feed: DataFrame) -> DataFrame:
     """City, state and country of each order's address in the snapshot of its load day."""
     a = address_feed.dropDuplicates(["address_id", "feed_date"]).select(
         F.col("address_id").alias("_aid"), F.col("feed_date").alias("_af"),
@@ -154,7 +161,7 @@ def fact_shipping(order_feed: DataFrame, address_feed: DataFrame, dim_cust: Data
                   dim_t: DataFrame, dim_loc: DataFrame) -> DataFrame:
     orders = first_order_rows(order_feed).select("order_id", "load_day", "customer_id",
                                                  "address_id", "order_status", "created_at")
-    located = _address_as_of(orders, address_feed)
+    located = address_as_of(orders, address_feed)
     loc = broadcast_if_small(dim_loc.select(F.col("city").alias("_c"), F.col("state").alias("_s"),
                                             F.col("country").alias("_k"), "location_key"))
     located = (located.join(loc, (F.col("city") == loc["_c"]) & (F.col("state") == loc["_s"])
@@ -170,36 +177,73 @@ def fact_shipping(order_feed: DataFrame, address_feed: DataFrame, dim_cust: Data
 
 # ---- whole warehouse -------------------------------------------------------------
 
-@dataclass
 class Warehouse:
-    """The six tables; each carries the day it was loaded on (``first_day``,
-    ``start_date`` or ``load_day``) so runs can append per day."""
-    tables: dict[str, DataFrame]
+    """The six warehouse tables, built on first use.
+
+    Each table carries the day its rows were added (``first_day``,
+    ``start_date`` or ``load_day``) so runs can append per day.  Tables are
+    built lazily, so a job that needs two dimensions never pays for the
+    others; dimensions are kept in memory once built, since facts read them.
+    """
+
+    _ADDED_ON = {"dim_customer": "start_date", "dim_product": "first_day",
+                 "dim_time": "first_day", "dim_location": "first_day",
+                 "fact_sales": "load_day", "fact_shipping": "load_day"}
+
+    def __init__(self, feeds=None, tables: dict[str, DataFrame] | None = None,
+                 persist: bool = True):
+        self.feeds = feeds
+        self.persist = persist
+        self._tables: dict[str, DataFrame] = dict(tables or {})
+        self.tables = _LazyTables(self)
+
+    def _build(self, name: str) -> DataFrame:
+        f = self.feeds
+        keep = (lambda d: d.persist()) if self.persist else (lambda d: d)
+        if name == "dim_customer":
+            return keep(dim_customer(f["customer_feed"], f["address_feed"]))
+        if name == "dim_product":
+            return keep(dim_product(f["product_feed"]))
+        if name == "dim_time":
+            return keep(dim_time(f["order_feed"]))
+        if name == "dim_location":
+            return keep(dim_location(f["address_feed"]))
+        if name == "fact_sales":
+            return fact_sales(f["order_feed"], f["order_line_feed"], self.tables["dim_customer"],
+                              self.tables["dim_time"])
+        if name == "fact_shipping":
+            return fact_shipping(f["order_feed"], f["address_feed"], self.tables["dim_customer"],
+                                 self.tables["dim_time"], self.tables["dim_location"])
+        raise KeyError(name)
+
+    def get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
 
     def clean(self, name: str) -> DataFrame:
         """A table with exactly its declared columns."""
-        return _shape(self.tables[name], name)
+        return _shape(self.get(name), name)
 
-    def added_on(self, name: str):
+    def added_on(self, name: str) -> str:
         """The column holding the day a row was added."""
-        return {"dim_customer": "start_date", "dim_product": "first_day",
-                "dim_time": "first_day", "dim_location": "first_day",
-                "fact_sales": "load_day", "fact_shipping": "load_day"}[name]
+        return self._ADDED_ON[name]
+
+
+class _LazyTables:
+    def __init__(self, wh: Warehouse):
+        self._wh = wh
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._wh.get(name)
+
+    def __contains__(self, name: str) -> bool:
+        return name in WAREHOUSE_ORDER
 
 
 def build_warehouse_tables(feeds, persist: bool = True) -> Warehouse:
-    """All six warehouse tables as daily runs up to the feeds' last day leave them."""
-    keep = (lambda d: d.persist()) if persist else (lambda d: d)
-    cf, af, pf = feeds["customer_feed"], feeds["address_feed"], feeds["product_feed"]
-    of, lf = feeds["order_feed"], feeds["order_line_feed"]
-    d_cust = keep(dim_customer(cf, af))
-    d_prod = keep(dim_product(pf))
-    d_time = keep(dim_time(of))
-    d_loc = keep(dim_location(af))
-    f_sales = fact_sales(of, lf, d_cust, d_time)
-    f_ship = fact_shipping(of, af, d_cust, d_time, d_loc)
-    return Warehouse({"dim_customer": d_cust, "dim_product": d_prod, "dim_time": d_time,
-                      "dim_location": d_loc, "fact_sales": f_sales, "fact_shipping": f_ship})
+    """The warehouse as daily runs up to the feeds' last day leave it (built lazily)."""
+    return Warehouse(feeds, persist=persist)
 
 
 def rows_added_per_day(wh: Warehouse, run_days: DataFrame) -> DataFrame:
