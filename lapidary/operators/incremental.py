@@ -74,3 +74,29 @@ def rejected_duplicate_files(valid: DataFrame, key: Sequence[str],
     dup.unpersist()
     prior.unpersist()
     return spark.createDataFrame([(d,) for d in sorted(rejected)], f"{day_col} date")
+
+
+def flag_first_day_inserts(checked: DataFrame, key: Sequence[str], valid: str,
+                           existing_keys: DataFrame | None = None,
+                           day_col: str = "feed_date", flag: str = "_insert") -> DataFrame:
+    """``first_day_inserts`` as a boolean column on all rows of a checked batch.
+
+    Rows failing ``valid`` never insert and do not count as an earlier
+    occurrence of their key.  Keeping every row (with the flag) lets the load
+    derive inserts, rejects and skips from one cached frame.
+    """
+    key = list(key)
+    any_null = F.lit(False)
+    for k in key:
+        any_null = any_null | F.col(k).isNull()
+    df = checked
+    known = F.lit(False)
+    if existing_keys is not None:
+        ek = (existing_keys.select(*key).where(~any_null).distinct()
+              .withColumn("_known", F.lit(True)))
+        df = df.join(ek, key, "left")
+        known = F.coalesce(F.col("_known"), F.lit(False))
+    first = F.min(F.when(F.col(valid), F.col(day_col))).over(Window.partitionBy(*key))
+    keyed_ok = ~known & (F.col(day_col) == first)
+    out = df.withColumn(flag, F.col(valid) & (any_null | keyed_ok))
+    return out.drop("_known") if existing_keys is not None else out

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapidary.functions.keys import dense_key, max_key
-from lapidary.operators.incremental import first_day_inserts, rejected_duplicate_files
+from lapidary.operators.incremental import (first_day_inserts, flag_first_day_inserts,
+                                            rejected_duplicate_files)
 from lapidary.operators.integrity import missing_reasons, reasons_array, reference_loaded
 from lapidary.schemas import FEED_ID, OPERATIONAL
 
@@ -79,19 +80,16 @@ def _quarantine(df: DataFrame, feed: str, file_reason: str | None = None) -> Dat
                       "feed_date", F.explode(reasons).alias("reason")))
 
 
-def _stats(checked: DataFrame, inserted: DataFrame, table: str,
-           rejected_col: str = "_rejected") -> DataFrame:
-    read = checked.groupBy("feed_date").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.sum(F.col(rejected_col).cast("long")).alias("rows_rejected"))
-    ins = inserted.groupBy(F.col("loaded_on").alias("feed_date")).agg(
-        F.count(F.lit(1)).alias("rows_inserted"))
-    return (read.join(ins, "feed_date", "left")
-                .select("feed_date", F.lit(table).alias("table_name"), "rows_read",
-                        F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
-                        F.col("rows_rejected").cast("long").alias("rows_rejected"))
-                .withColumn("rows_skipped",
-                            F.col("rows_read") - F.col("rows_inserted") - F.col("rows_rejected")))
+def _stats(checked: DataFrame, table: str) -> DataFrame:
+    """Rows read, inserted, rejected and skipped per file, from one flagged frame."""
+    return (checked.groupBy("feed_date").agg(
+                F.count(F.lit(1)).alias("rows_read"),
+                F.sum(F.col("_insert").cast("long")).alias("rows_inserted"),
+                F.sum(F.col("_rejected").cast("long")).alias("rows_rejected"))
+            .select("feed_date", F.lit(table).alias("table_name"), "rows_read",
+                    "rows_inserted", "rows_rejected",
+                    (F.col("rows_read") - F.col("rows_inserted") - F.col("rows_rejected"))
+                    .alias("rows_skipped")))
 
 
 def load_customers(feed: DataFrame, existing: DataFrame | None):
@@ -100,15 +98,16 @@ def load_customers(feed: DataFrame, existing: DataFrame | None):
     valid = checked.where(F.size("_reasons") == 0)
     known = existing.select("email") if existing is not None else None
     bad_files = rejected_duplicate_files(valid, ["email"], known)
-    checked = (checked.join(bad_files.withColumn("_file_rejected", F.lit(True)), "feed_date", "left")
+    checked = (checked.join(F.broadcast(bad_files.withColumn("_file_rejected", F.lit(True))),
+                            "feed_date", "left")
                       .withColumn("_file_rejected", F.coalesce("_file_rejected", F.lit(False)))
                       .withColumn("_rejected", (F.size("_reasons") > 0) | F.col("_file_rejected")))
-    ok = checked.where(~F.col("_rejected"))
-    new = first_day_inserts(ok, ["email"], known)
-    rows = _shape(new.withColumnRenamed("full_name", "name")
-                     .withColumn("loaded_on", F.col("feed_date")), "customers")
+    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")), ["email"],
+                                     "_ok", known).persist()
+    rows = _shape(checked.where("_insert").withColumnRenamed("full_name", "name")
+                  .withColumn("loaded_on", F.col("feed_date")), "customers")
     quarantine = _quarantine(checked, "customer_feed", "repeated new email in file")
-    return rows, quarantine, _stats(checked, rows, "customers")
+    return rows, quarantine, _stats(checked, "customers")
 
 
 def load_categories(product_feed: DataFrame, existing: DataFrame | None):
@@ -135,13 +134,13 @@ def load_categories(product_feed: DataFrame, existing: DataFrame | None):
 def load_products(feed: DataFrame, categories: DataFrame, existing: DataFrame | None):
     """Products with an unseen exact (name, category); category resolved to its id."""
     checked = _with_reasons(feed, "product_feed").withColumn("_rejected", F.size("_reasons") > 0)
-    ok = checked.where(~F.col("_rejected"))
     known = existing.select("name", "category_name") if existing is not None else None
-    new = first_day_inserts(ok, ["name", "category_name"], known)
+    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
+                                     ["name", "category_name"], "_ok", known).persist()
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
-    rows = _shape(new.join(cats, "category_name", "inner")
-                     .withColumn("loaded_on", F.col("feed_date")), "products")
-    return rows, _quarantine(checked, "product_feed"), _stats(checked, rows, "products")
+    rows = _shape(checked.where("_insert").join(cats, "category_name", "inner")
+                  .withColumn("loaded_on", F.col("feed_date")), "products")
+    return rows, _quarantine(checked, "product_feed"), _stats(checked, "products")
 
 
 def load_addresses(feed: DataFrame, customers_first: DataFrame, existing: DataFrame | None):
@@ -150,11 +149,12 @@ def load_addresses(feed: DataFrame, customers_first: DataFrame, existing: DataFr
     checked = (_with_reasons(j, "address_feed",
                              [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id"))])
                .withColumn("_rejected", F.size("_reasons") > 0))
-    ok = checked.where(~F.col("_rejected"))
     known = existing.select("customer_id", "address_line1") if existing is not None else None
-    new = first_day_inserts(ok, ["customer_id", "address_line1"], known)
-    rows = _shape(new.withColumn("loaded_on", F.col("feed_date")), "addresses")
-    return rows, _quarantine(checked, "address_feed"), _stats(checked, rows, "addresses")
+    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
+                                     ["customer_id", "address_line1"], "_ok", known).persist()
+    rows = _shape(checked.where("_insert").withColumn("loaded_on", F.col("feed_date")),
+                  "addresses")
+    return rows, _quarantine(checked, "address_feed"), _stats(checked, "addresses")
 
 
 def load_orders(feed: DataFrame, customers_first: DataFrame, addresses_first: DataFrame,
@@ -166,11 +166,12 @@ def load_orders(feed: DataFrame, customers_first: DataFrame, addresses_first: Da
                              [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id")),
                               F.when(~F.col("address_id_ok"), F.lit("unknown address_id"))])
                .withColumn("_rejected", F.size("_reasons") > 0))
-    ok = checked.where(~F.col("_rejected"))
     known = existing.select("customer_id", "created_at") if existing is not None else None
-    new = first_day_inserts(ok, ["customer_id", "created_at"], known)
-    rows = _shape(new.withColumn("loaded_on", F.col("feed_date")), "orders")
-    return rows, _quarantine(checked, "order_feed"), _stats(checked, rows, "orders")
+    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
+                                     ["customer_id", "created_at"], "_ok", known).persist()
+    rows = _shape(checked.where("_insert").withColumn("loaded_on", F.col("feed_date")),
+                  "orders")
+    return rows, _quarantine(checked, "order_feed"), _stats(checked, "orders")
 
 
 def load_order_details(feed: DataFrame, orders_first: DataFrame, products_first: DataFrame,
@@ -182,11 +183,12 @@ def load_order_details(feed: DataFrame, orders_first: DataFrame, products_first:
                              [F.when(~F.col("order_id_ok"), F.lit("unknown order_id")),
                               F.when(~F.col("product_id_ok"), F.lit("unknown product_id"))])
                .withColumn("_rejected", F.size("_reasons") > 0))
-    ok = checked.where(~F.col("_rejected"))
     known = existing.select("order_id", "product_id") if existing is not None else None
-    new = first_day_inserts(ok, ["order_id", "product_id"], known)
-    rows = _shape(new.withColumn("loaded_on", F.col("feed_date")), "order_details")
-    return rows, _quarantine(checked, "order_line_feed"), _stats(checked, rows, "order_details")
+    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
+                                     ["order_id", "product_id"], "_ok", known).persist()
+    rows = _shape(checked.where("_insert").withColumn("loaded_on", F.col("feed_date")),
+                  "order_details")
+    return rows, _quarantine(checked, "order_line_feed"), _stats(checked, "order_details")
 
 
 def load_operational(feeds, existing: dict[str, DataFrame] | None = None,

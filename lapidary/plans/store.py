@@ -32,6 +32,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[str, list[tuple[str, str, str]]] = {}
 
     # ---- progress -------------------------------------------------------------
     def _progress(self) -> DataFrame:
@@ -61,6 +62,12 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if days is None:
             days = self.spark.createDataFrame([(None,)], "feed_date date")
+        written = self._pending.pop(run, [])
+        if written:
+            # An empty result leaves no data files, so the writes themselves are
+            # recorded: the latest snapshot of a table may legitimately be empty.
+            (self.spark.createDataFrame(written, "layer string, tbl string, run string")
+                 .coalesce(1).write.mode("append").parquet(f"{self.root}/_writes"))
         (days.select(F.lit(layer).alias("layer"), F.lit(run).alias("run"),
                      F.col("feed_date").alias("day"),
                      F.lit(now).cast("timestamp_ntz").alias("committed_at"))
@@ -69,10 +76,7 @@ class TableStore:
     # ---- tables ------------------------------------------------------------------
     def write(self, layer: str, table: str, run: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.root}/{layer}/{table}/run={run}")
-        # An empty result leaves no data files, so record the write itself:
-        # the latest snapshot may legitimately be empty.
-        (self.spark.createDataFrame([(layer, table, run)], "layer string, tbl string, run string")
-             .coalesce(1).write.mode("append").parquet(f"{self.root}/_writes"))
+        self._pending.setdefault(run, []).append((layer, table, run))
 
     def _latest_write(self, layer: str, table: str, runs: list[str]) -> str | None:
         try:

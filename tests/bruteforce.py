@@ -44,7 +44,15 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
         if "feed_date" in df:
             for r in df.to_dict("records"):
                 by_day[t].setdefault(r["feed_date"], []).append(r)
+    stats = []
+
+    def stat(d, table, read, inserted, rejected):
+        if read:
+            stats.append((d, table, read, inserted, rejected, read - inserted - rejected))
+
     for d in days:
+        before = {t: len(v) for t, v in tables.items()}
+        rejected = {t: 0 for t in tables}
         # customers
         rows = by_day["customer_feed"].get(d, [])
         valid = [r for r in rows if not any(_isnull(r[c]) for c in ("full_name", "email", "password"))]
@@ -52,7 +60,10 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
         seen = {}
         for r in new:
             seen[r["email"]] = seen.get(r["email"], 0) + 1
-        if not any(v > 1 for v in seen.values()):
+        rejected["customers"] = len(rows) - len(valid)
+        if any(v > 1 for v in seen.values()):
+            rejected["customers"] = len(rows)
+        else:
             for r in new:
                 tables["customers"].append((r["customer_id"], r["full_name"], r["email"], r["password"],
                                             r["phone"], r["created_at"], d))
@@ -69,6 +80,7 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
         new_pairs = set()
         for r in prows:
             if any(_isnull(r[c]) for c in ("name", "price", "category_name")):
+                rejected["products"] += 1
                 continue
             key = (r["name"], r["category_name"])
             if key in prod_pairs:
@@ -83,8 +95,10 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
         new_pairs = set()
         for r in by_day["address_feed"].get(d, []):
             if any(_isnull(r[c]) for c in ("address_line1", "city", "state", "country")):
+                rejected["addresses"] += 1
                 continue
             if not _isnull(r["customer_id"]) and r["customer_id"] not in cust_ids:
+                rejected["addresses"] += 1
                 continue
             if not _isnull(r["customer_id"]):
                 key = (r["customer_id"], r["address_line1"])
@@ -99,11 +113,10 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
         # orders
         new_pairs = set()
         for r in by_day["order_feed"].get(d, []):
-            if _isnull(r["total_cost"]) or _isnull(r["payment_method"]):
-                continue
-            if not _isnull(r["customer_id"]) and r["customer_id"] not in cust_ids:
-                continue
-            if not _isnull(r["address_id"]) and r["address_id"] not in addr_ids:
+            if _isnull(r["total_cost"]) or _isnull(r["payment_method"]) or (
+                    not _isnull(r["customer_id"]) and r["customer_id"] not in cust_ids) or (
+                    not _isnull(r["address_id"]) and r["address_id"] not in addr_ids):
+                rejected["orders"] += 1
                 continue
             if not _isnull(r["customer_id"]) and not _isnull(r["created_at"]):
                 key = (r["customer_id"], r["created_at"])
@@ -117,9 +130,9 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
         # order lines
         new_pairs = set()
         for r in by_day["order_line_feed"].get(d, []):
-            if _isnull(r["quantity"]) or _isnull(r["price"]):
-                continue
-            if r["order_id"] not in order_ids or r["product_id"] not in prod_ids:
+            if _isnull(r["quantity"]) or _isnull(r["price"]) or r["order_id"] not in order_ids \
+                    or r["product_id"] not in prod_ids:
+                rejected["order_details"] += 1
                 continue
             key = (r["order_id"], r["product_id"])
             if key in line_pairs:
@@ -128,6 +141,13 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
             tables["order_details"].append((r["line_id"], r["order_id"], r["product_id"], r["quantity"],
                                             r["price"], d))
         line_pairs |= new_pairs
+        reads = {"customers": len(rows), "categories": len(names), "products": len(prows),
+                 "addresses": len(by_day["address_feed"].get(d, [])),
+                 "orders": len(by_day["order_feed"].get(d, [])),
+                 "order_details": len(by_day["order_line_feed"].get(d, []))}
+        for t in tables:
+            stat(d, t, reads[t], len(tables[t]) - before[t], rejected[t])
+    tables["_stats"] = stats
     return tables
 
 

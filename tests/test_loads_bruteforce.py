@@ -32,6 +32,11 @@ def test_operational_tables(spark, scale, simulated, table):
     assert_same_rows([tuple(r) for r in df.collect()], df.columns, simulated[table], df.columns)
 
 
+def test_load_statistics(spark, scale, simulated):
+    df = jobs.ingest_all_feeds(spark, data_dir(scale))
+    assert_same_rows([tuple(r) for r in df.collect()], df.columns, simulated["_stats"], df.columns)
+
+
 def test_load_in_two_batches_equals_one(spark, scale):
     """Loading the days in two batches (the second seeing the first's tables) changes nothing."""
     feeds = Feeds(spark, data_dir(scale))
