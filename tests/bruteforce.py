@@ -197,3 +197,66 @@ def simulate_dim_customer(f: dict[str, pd.DataFrame]) -> list[tuple]:
     versions.sort(key=lambda v: (v["start_date"], v["customer_id"]))
     return [(i + 1, v["customer_id"], v["name"], v["email"], v["phone"], v["address"],
              v["start_date"], v["end_date"], v["is_current"]) for i, v in enumerate(versions)]
+
+
+def simulate_facts(f: dict[str, pd.DataFrame], dim_customer: list[tuple]):
+    """Sales and shipping facts as daily loads fix them, from plain loops."""
+    orders = f["order_feed"].to_dict("records")
+    first: dict = {}
+    for r in orders:
+        cur = first.get(r["order_id"])
+        if cur is None or r["feed_date"] < cur["feed_date"]:
+            first[r["order_id"]] = r
+    # date dimension: keyed by (earliest feed_date carrying the date, date)
+    date_first: dict = {}
+    for r in orders:
+        if not _isnull(r["created_at"]):
+            d = r["created_at"].date()
+            date_first[d] = min(date_first.get(d, r["feed_date"]), r["feed_date"])
+    time_key = {d: i + 1 for i, d in enumerate(sorted(date_first, key=lambda d: (date_first[d], d)))}
+    place_first: dict = {}
+    for r in f["address_feed"].to_dict("records"):
+        k = (r["city"], r["state"], r["country"])
+        place_first[k] = min(place_first.get(k, r["feed_date"]), r["feed_date"])
+    loc_key = {k: i + 1 for i, k in enumerate(sorted(
+        place_first, key=lambda k: (place_first[k],) + tuple("" if v is None else v for v in k)))}
+    lines: dict = {}
+    for r in f["order_line_feed"].to_dict("records"):
+        lines.setdefault(r["order_id"], {})[r["line_id"]] = r
+    addr_rows: dict = {}
+    for r in f["address_feed"].to_dict("records"):
+        addr_rows.setdefault(r["address_id"], []).append(r)
+    versions: dict = {}
+    for v in dim_customer:
+        versions.setdefault(v[1], []).append(v)
+
+    def ckey(cid, d):
+        for v in versions.get(cid, []):
+            if v[6] <= d and (v[7] is None or v[7] >= d):
+                return v[0]
+        return None
+
+    sales, ship = [], []
+    for oid, o in first.items():
+        d = o["feed_date"]
+        ls = sorted((l for l in lines.get(oid, {}).values() if l["feed_date"] <= d),
+                    key=lambda l: l["line_id"])
+        q = [int(l["quantity"]) for l in ls if not _isnull(l["quantity"])]
+        amt = [int(l["quantity"]) * l["price"] for l in ls
+               if not _isnull(l["quantity"]) and not _isnull(l["price"])]
+        tk = None if _isnull(o["created_at"]) else time_key[o["created_at"].date()]
+        ck = None if _isnull(o["customer_id"]) else ckey(o["customer_id"], d)
+        sales.append((oid, ck, [int(l["product_id"]) for l in ls] or [None], tk,
+                      sum(q) if q else None, sum(amt) if amt else None))
+        loc = None
+        if not _isnull(o["address_id"]):
+            cands = [a for a in addr_rows.get(o["address_id"], []) if a["feed_date"] <= d]
+            if cands:
+                a = max(cands, key=lambda a: a["feed_date"])
+                loc = loc_key.get((a["city"], a["state"], a["country"]))
+        status = o["order_status"] if o["order_status"] in ("Delivered", "Cancelled") else "Shipped"
+        ship.append([d, oid, ck, loc, tk, status, 0, None if _isnull(o["created_at"])
+                     else o["created_at"].date()])
+    ship.sort(key=lambda r: (r[0], r[1]))
+    shipping = [(i + 1, *r[1:]) for i, r in enumerate(ship)]
+    return sales, shipping

@@ -7,7 +7,8 @@ import pytest
 from lapidary import jobs
 from lapidary.plans.operational import load_operational
 from lapidary.sources.feeds import Feeds
-from tests.bruteforce import load_feeds, simulate_dim_customer, simulate_operational
+from tests.bruteforce import (load_feeds, simulate_dim_customer, simulate_facts,
+                              simulate_operational)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -54,3 +55,12 @@ def test_dim_customer_scd2(spark, scale):
     df = jobs.dim_customer_scd2(spark, data_dir(scale))
     expected = simulate_dim_customer(load_feeds(data_dir(scale)))
     assert_same_rows([tuple(r) for r in df.collect()], df.columns, expected, df.columns)
+
+
+def test_facts(spark, scale):
+    f = load_feeds(data_dir(scale))
+    sales, shipping = simulate_facts(f, simulate_dim_customer(f))
+    got = jobs.fact_sales(spark, data_dir(scale))
+    assert_same_rows([tuple(r) for r in got.collect()], got.columns, sales, got.columns)
+    got = jobs.fact_shipping(spark, data_dir(scale))
+    assert_same_rows([tuple(r) for r in got.collect()], got.columns, shipping, got.columns)
