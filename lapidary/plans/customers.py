@@ -82,17 +82,42 @@ def monthly_cohort_retention(feeds) -> DataFrame:
 
 
 def repeat_purchase_intervals(feeds) -> DataFrame:
-    o = buyer_orders(feeds).where(F.col("created_at").isNotNull()).select(
-        "customer_id", "order_id", "created_at")
-    w = Window.partitionBy("customer_id").orderBy("created_at", "order_id")
-    minutes = (F.unix_timestamp(F.col("created_at").cast("timestamp"))
-               - F.unix_timestamp(F.lag("created_at").over(w).cast("timestamp"))) / 60
-    gaps = o.withColumn("_gap", F.floor(minutes).cast("long"))
-    return (gaps.groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("orders"), F.min("_gap").alias("min_gap_minutes"),
-                 F.max("_gap").alias("max_gap_minutes"),
-                 (F.avg("_gap") / F.lit(1440.0)).cast("double").alias("mean_gap_days"))
-            .where(F.col("orders") >= 2))
+    """Shortest, longest and mean gap between a customer's consecutive orders.
+
+    A busy account (the shop's walk-in account places a few percent of all
+    orders) must not sort all its orders in one task, so gaps are found per
+    (customer, month): gaps inside a month from a window over that month,
+    and the gap across each month boundary from the month's first and last
+    order.  The mean needs no gaps at all: consecutive gaps add up to last
+    minus first order time.
+    """
+    o = (buyer_orders(feeds).where(F.col("created_at").isNotNull())
+         .select("customer_id", "order_id", "created_at",
+                 F.trunc(F.to_date("created_at"), "month").alias("_m")))
+    minute = F.unix_timestamp(F.col("created_at").cast("timestamp")) / 60
+    w = Window.partitionBy("customer_id", "_m").orderBy("created_at", "order_id")
+    inside = (o.withColumn("_gap", (minute - F.lag(minute).over(w)).cast("long"))
+               .groupBy("customer_id", "_m")
+               .agg(F.min("_gap").alias("_gmin"), F.max("_gap").alias("_gmax"),
+                    F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
+                    F.count(F.lit(1)).alias("_n")))
+    # One row per customer and month with orders: the boundary window is small.
+    wm = Window.partitionBy("customer_id").orderBy("_m")
+    first_min = F.unix_timestamp(F.col("_first").cast("timestamp")) / 60
+    prev_last = F.unix_timestamp(F.lag("_last").over(wm).cast("timestamp")) / 60
+    months = inside.withColumn("_cross", (first_min - prev_last).cast("long"))
+    per = months.groupBy("customer_id").agg(
+        F.sum("_n").alias("orders"),
+        F.least(F.min("_gmin"), F.min("_cross")).alias("min_gap_minutes"),
+        F.greatest(F.max("_gmax"), F.max("_cross")).alias("max_gap_minutes"),
+        F.min("_first").alias("_f"), F.max("_last").alias("_l"))
+    span = (F.unix_timestamp(F.col("_l").cast("timestamp"))
+            - F.unix_timestamp(F.col("_f").cast("timestamp"))) / 60
+    return (per.where(F.col("orders") >= 2)
+               .select("customer_id", F.col("orders").cast("long"),
+                       F.col("min_gap_minutes").cast("long"), F.col("max_gap_minutes").cast("long"),
+                       (span / (F.col("orders") - 1) / F.lit(1440.0)).cast("double")
+                       .alias("mean_gap_days")))
 
 
 def likes_to_orders_conversion(feeds) -> DataFrame:

@@ -183,7 +183,8 @@ class Warehouse:
     Each table carries the day its rows were added (``first_day``,
     ``start_date`` or ``load_day``) so runs can append per day.  Tables are
     built lazily, so a job that needs two dimensions never pays for the
-    others; dimensions are kept in memory once built, since facts read them.
+    others; tables are kept (memory, then disk) once built, since facts read
+    the dimensions and a run reads each table twice (rows and statistics).
     """
 
     _ADDED_ON = {"dim_customer": "start_date", "dim_product": "first_day",
@@ -209,11 +210,12 @@ class Warehouse:
         if name == "dim_location":
             return keep(dim_location(f["address_feed"]))
         if name == "fact_sales":
-            return fact_sales(f["order_feed"], f["order_line_feed"], self.tables["dim_customer"],
-                              self.tables["dim_time"])
+            return keep(fact_sales(f["order_feed"], f["order_line_feed"],
+                                   self.tables["dim_customer"], self.tables["dim_time"]))
         if name == "fact_shipping":
-            return fact_shipping(f["order_feed"], f["address_feed"], self.tables["dim_customer"],
-                                 self.tables["dim_time"], self.tables["dim_location"])
+            return keep(fact_shipping(f["order_feed"], f["address_feed"],
+                                      self.tables["dim_customer"], self.tables["dim_time"],
+                                      self.tables["dim_location"]))
         raise KeyError(name)
 
     def get(self, name: str) -> DataFrame:

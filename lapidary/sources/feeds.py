@@ -38,13 +38,14 @@ class Feeds:
         self.spark = spark
         self.folder = folder
         self.upto = upto
-        self._frames = dict(frames or {})
+        # Feed DataFrames are defined once (one file listing each) and shared
+        # by every cut of these feeds.
+        self._frames = frames if frames is not None else {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._frames:
-            df = self._frames[name]
-        else:
-            df = read_feed(self.spark, self.folder, name)
+        if name not in self._frames:
+            self._frames[name] = read_feed(self.spark, self.folder, name)
+        df = self._frames[name]
         if self.upto is not None and "feed_date" in df.columns:
             df = df.where(F.col("feed_date") <= F.lit(self.upto).cast("date"))
         return df
@@ -53,7 +54,6 @@ class Feeds:
         """The same feeds as seen at the end of day ``upto``."""
         f = Feeds(self.spark, self.folder, upto, self._frames)
         if self.upto is not None and upto is not None:
-            import datetime as _dt
             a = _to_date(self.upto)
             b = _to_date(upto)
             f.upto = min(a, b)
@@ -71,8 +71,7 @@ class Feeds:
         return out
 
     def with_frames(self, **frames: DataFrame) -> "Feeds":
-        f = Feeds(self.spark, self.folder, self.upto, {**self._frames, **frames})
-        return f
+        return Feeds(self.spark, self.folder, self.upto, {**self._frames, **frames})
 
 
 def _to_date(v):
