@@ -48,3 +48,8 @@ def test_masked_export_never_reads_passwords(spark):
     reads = [line for line in _plan(df).splitlines() if "ReadSchema" in line]
     assert reads and all("password" not in line for line in reads)
     assert "password" not in df.columns
+
+
+def test_sample_limits_each_month_before_the_shuffle(spark):
+    plan = _plan(jobs.sampled_order_audit(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
