@@ -138,3 +138,43 @@ def load_liked_products(likes: DataFrame, customers: DataFrame, products: DataFr
     quarantine = j.where(F.size("_r") > 0).select(
         "customer_id", "product_id", "liked_at", F.explode("_r").alias("reason"))
     return kept, quarantine
+
+
+# ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------
+
+DELETE_CATEGORIES_SET_NULL_SQL = """
+WITH p AS (SELECT * FROM product_feed
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY feed_date DESC) = 1)
+SELECT product_id, name, category_name AS old_category FROM p
+WHERE category_name IN ('Watches', 'Tiaras')
+"""
+
+LOAD_WITH_DEFAULTS_SQL = """
+SELECT 'orders' AS table_name, order_id AS row_id, feed_date, 'Pending' AS order_status,
+       TIMESTAMP '2025-01-15 00:00:00' AS created_at, CAST(NULL AS BOOLEAN) AS availability_status,
+       CAST(NULL AS BOOLEAN) AS is_default FROM order_feed
+UNION ALL
+SELECT 'products', product_id, feed_date, NULL, NULL, TRUE, NULL FROM product_feed
+UNION ALL
+SELECT 'addresses', address_id, feed_date, NULL, NULL, NULL, FALSE FROM address_feed
+"""
+
+DELETE_CUSTOMERS_CASCADE_SQL = """
+WITH c AS (SELECT DISTINCT customer_id FROM customer_feed),
+     d AS (SELECT customer_id FROM c WHERE customer_id % 50 = 0),
+     a AS (SELECT * FROM address_feed
+           QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY feed_date DESC) = 1),
+     o AS (SELECT * FROM order_feed
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_date DESC) = 1),
+     l AS (SELECT DISTINCT line_id, order_id FROM order_line_feed),
+     da AS (SELECT address_id FROM a WHERE customer_id IN (SELECT customer_id FROM d)),
+     dor AS (SELECT order_id FROM o WHERE customer_id IN (SELECT customer_id FROM d)
+                                     OR address_id IN (SELECT address_id FROM da))
+SELECT 'customers' AS table_name, customer_id AS row_id, count(*) AS rows FROM d GROUP BY 2
+UNION ALL SELECT 'addresses', address_id, count(*) FROM da GROUP BY 2
+UNION ALL SELECT 'orders', order_id, count(*) FROM dor GROUP BY 2
+UNION ALL SELECT 'order_details', line_id, count(*) FROM l
+          WHERE order_id IN (SELECT order_id FROM dor) GROUP BY 2
+UNION ALL SELECT 'liked_products', customer_id, count(*) FROM product_likes
+          WHERE customer_id IN (SELECT customer_id FROM d) GROUP BY 2
+"""

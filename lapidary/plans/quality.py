@@ -358,3 +358,122 @@ WITH r AS (
       AND product_id NOT IN (SELECT product_id FROM product_feed WHERE product_id IS NOT NULL))
 SELECT * FROM r
 """
+
+PROFILE_NULLS_SQL = r"""
+SELECT 'customer_feed' AS feed, 'customer_id' AS column_name, count(*) AS rows, count(*) - count(customer_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM customer_feed
+UNION ALL
+SELECT 'customer_feed' AS feed, 'feed_date' AS column_name, count(*) AS rows, count(*) - count(feed_date) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM customer_feed
+UNION ALL
+SELECT 'customer_feed' AS feed, 'full_name' AS column_name, count(*) AS rows, count(*) - count(full_name) AS nulls, CAST(count(CASE WHEN regexp_replace(full_name, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(full_name, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM customer_feed
+UNION ALL
+SELECT 'customer_feed' AS feed, 'email' AS column_name, count(*) AS rows, count(*) - count(email) AS nulls, CAST(count(CASE WHEN regexp_replace(email, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM customer_feed
+UNION ALL
+SELECT 'customer_feed' AS feed, 'password' AS column_name, count(*) AS rows, count(*) - count(password) AS nulls, CAST(count(CASE WHEN regexp_replace(password, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(password, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM customer_feed
+UNION ALL
+SELECT 'customer_feed' AS feed, 'phone' AS column_name, count(*) AS rows, count(*) - count(phone) AS nulls, CAST(count(CASE WHEN regexp_replace(phone, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(phone, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM customer_feed
+UNION ALL
+SELECT 'customer_feed' AS feed, 'created_at' AS column_name, count(*) AS rows, count(*) - count(created_at) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM customer_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'address_id' AS column_name, count(*) AS rows, count(*) - count(address_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'feed_date' AS column_name, count(*) AS rows, count(*) - count(feed_date) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'customer_id' AS column_name, count(*) AS rows, count(*) - count(customer_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'address_line1' AS column_name, count(*) AS rows, count(*) - count(address_line1) AS nulls, CAST(count(CASE WHEN regexp_replace(address_line1, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(address_line1, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'address_line2' AS column_name, count(*) AS rows, count(*) - count(address_line2) AS nulls, CAST(count(CASE WHEN regexp_replace(address_line2, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(address_line2, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'city' AS column_name, count(*) AS rows, count(*) - count(city) AS nulls, CAST(count(CASE WHEN regexp_replace(city, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'state' AS column_name, count(*) AS rows, count(*) - count(state) AS nulls, CAST(count(CASE WHEN regexp_replace(state, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(state, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'country' AS column_name, count(*) AS rows, count(*) - count(country) AS nulls, CAST(count(CASE WHEN regexp_replace(country, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(country, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'address_feed' AS feed, 'is_default' AS column_name, count(*) AS rows, count(*) - count(is_default) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM address_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'product_id' AS column_name, count(*) AS rows, count(*) - count(product_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'feed_date' AS column_name, count(*) AS rows, count(*) - count(feed_date) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'name' AS column_name, count(*) AS rows, count(*) - count(name) AS nulls, CAST(count(CASE WHEN regexp_replace(name, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'description' AS column_name, count(*) AS rows, count(*) - count(description) AS nulls, CAST(count(CASE WHEN regexp_replace(description, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(description, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'price' AS column_name, count(*) AS rows, count(*) - count(price) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'category_name' AS column_name, count(*) AS rows, count(*) - count(category_name) AS nulls, CAST(count(CASE WHEN regexp_replace(category_name, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(category_name, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'availability_status' AS column_name, count(*) AS rows, count(*) - count(availability_status) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'material' AS column_name, count(*) AS rows, count(*) - count(material) AS nulls, CAST(count(CASE WHEN regexp_replace(material, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(material, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'product_feed' AS feed, 'brand' AS column_name, count(*) AS rows, count(*) - count(brand) AS nulls, CAST(count(CASE WHEN regexp_replace(brand, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(brand, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM product_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'order_id' AS column_name, count(*) AS rows, count(*) - count(order_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'feed_date' AS column_name, count(*) AS rows, count(*) - count(feed_date) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'customer_id' AS column_name, count(*) AS rows, count(*) - count(customer_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'address_id' AS column_name, count(*) AS rows, count(*) - count(address_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'total_cost' AS column_name, count(*) AS rows, count(*) - count(total_cost) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'order_status' AS column_name, count(*) AS rows, count(*) - count(order_status) AS nulls, CAST(count(CASE WHEN regexp_replace(order_status, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(order_status, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'payment_method' AS column_name, count(*) AS rows, count(*) - count(payment_method) AS nulls, CAST(count(CASE WHEN regexp_replace(payment_method, '^\s+|\s+$', '', 'g') = '' THEN 1 END) AS BIGINT) AS blanks, CAST(count(CASE WHEN lower(regexp_replace(payment_method, '^\s+|\s+$', '', 'g')) = 'null' THEN 1 END) AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_feed' AS feed, 'created_at' AS column_name, count(*) AS rows, count(*) - count(created_at) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_feed
+UNION ALL
+SELECT 'order_line_feed' AS feed, 'line_id' AS column_name, count(*) AS rows, count(*) - count(line_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_line_feed
+UNION ALL
+SELECT 'order_line_feed' AS feed, 'feed_date' AS column_name, count(*) AS rows, count(*) - count(feed_date) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_line_feed
+UNION ALL
+SELECT 'order_line_feed' AS feed, 'order_id' AS column_name, count(*) AS rows, count(*) - count(order_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_line_feed
+UNION ALL
+SELECT 'order_line_feed' AS feed, 'product_id' AS column_name, count(*) AS rows, count(*) - count(product_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_line_feed
+UNION ALL
+SELECT 'order_line_feed' AS feed, 'quantity' AS column_name, count(*) AS rows, count(*) - count(quantity) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_line_feed
+UNION ALL
+SELECT 'order_line_feed' AS feed, 'price' AS column_name, count(*) AS rows, count(*) - count(price) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM order_line_feed
+UNION ALL
+SELECT 'product_likes' AS feed, 'customer_id' AS column_name, count(*) AS rows, count(*) - count(customer_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM product_likes
+UNION ALL
+SELECT 'product_likes' AS feed, 'product_id' AS column_name, count(*) AS rows, count(*) - count(product_id) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM product_likes
+UNION ALL
+SELECT 'product_likes' AS feed, 'liked_at' AS column_name, count(*) AS rows, count(*) - count(liked_at) AS nulls, CAST(0 AS BIGINT) AS blanks, CAST(0 AS BIGINT) AS null_text FROM product_likes
+"""
+
+# Case folding is written as lower(): the two differ only for a few letters
+# (such as the German sharp s), none of which the shop's place names use.
+LOCATION_SPELLING_VARIANTS_SQL = r"""
+WITH k AS (SELECT address_id, city, state, country,
+                  lower(regexp_replace(regexp_replace(city, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS city_key,
+                  lower(regexp_replace(regexp_replace(state, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS state_key,
+                  lower(regexp_replace(regexp_replace(country, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS country_key
+           FROM address_feed)
+SELECT city_key, state_key, country_key, count(DISTINCT (city, state, country)) AS spellings,
+       count(DISTINCT address_id) AS addresses
+FROM k GROUP BY 1, 2, 3 HAVING count(DISTINCT (city, state, country)) >= 2
+"""
+
+CATEGORY_NAME_VARIANTS_SQL = r"""
+WITH s AS (SELECT category_name AS spelling, count(DISTINCT product_id) AS products
+           FROM product_feed WHERE category_name IS NOT NULL GROUP BY 1),
+     k AS (SELECT *, lower(regexp_replace(regexp_replace(spelling, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+                       AS category_key FROM s)
+SELECT spelling, category_key, products,
+       first(spelling ORDER BY products DESC, spelling) OVER (PARTITION BY category_key)
+         AS canonical
+FROM k
+"""
+
+NAMESAKE_CUSTOMERS_SQL = r"""
+WITH c AS (SELECT customer_id, full_name FROM customer_feed
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY feed_date DESC) = 1),
+     k AS (SELECT *, lower(regexp_replace(regexp_replace(nfc_normalize(full_name), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+                       AS name_key FROM c)
+SELECT name_key, count(DISTINCT customer_id) AS accounts, count(DISTINCT full_name) AS spellings
+FROM k WHERE name_key IS NOT NULL GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from lapidary import jobs
-from lapidary.plans import baskets, customers, history, quality, reports, warehouse
+from lapidary.plans import (baskets, customers, history, maintenance, quality, reports,
+                            warehouse)
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -30,6 +31,13 @@ CASES = {
     "order_total_reconciliation": quality.ORDER_TOTAL_RECONCILIATION_SQL,
     "late_line_audit": quality.LATE_LINE_AUDIT_SQL,
     "validate_feeds": quality.VALIDATE_FEEDS_SQL,
+    "profile_nulls": quality.PROFILE_NULLS_SQL,
+    "location_spelling_variants": quality.LOCATION_SPELLING_VARIANTS_SQL,
+    "category_name_variants": quality.CATEGORY_NAME_VARIANTS_SQL,
+    "namesake_customers": quality.NAMESAKE_CUSTOMERS_SQL,
+    "delete_categories_set_null": maintenance.DELETE_CATEGORIES_SET_NULL_SQL,
+    "load_with_defaults": maintenance.LOAD_WITH_DEFAULTS_SQL,
+    "delete_customers_cascade": maintenance.DELETE_CUSTOMERS_CASCADE_SQL,
     "customer_current_state": history.CUSTOMER_CURRENT_STATE_SQL,
     "order_current_state": history.ORDER_CURRENT_STATE_SQL,
     "product_price_history": history.PRODUCT_PRICE_HISTORY_SQL,
