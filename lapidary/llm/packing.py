@@ -24,19 +24,19 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TIERS = (512, 1024, 2048, 4096)
 END_TOKEN = 2
 BLOCK_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 16
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 #: Characters that the tokenizer always separates from letters before them.
 _TAIL = ".,;:!?*#$%&|"
 
@@ -44,51 +44,55 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "offset long, sequence_tokens long, step_group long, token_ids array<int>")
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts, word by word, for tokenizers that drop white space.
 
     Such a tokenizer gives a text the ids of its words in turn, so each
-    distinct word is encoded once and then looked up.
+    distinct word is encoded once and then looked up here, as little-endian
+    32-bit numbers. Words of plain letters go straight to the tokenizer's
+    model, which is several times faster than encoding them as texts; other
+    words are encoded as texts.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._words: dict[bytes, list[int]] = {}
-        self._tails: dict[str, list[int]] = {"": []}
-
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Plain words with trailing punctuation share one call; the rest are encoded one by one."""
-        plain, others = {}, []
-        for word in words:
-            text = word.decode()
-            core = text.rstrip(_TAIL)
-            if core.isascii() and core.isalpha():
-                plain[word] = core, text[len(core):]
-            else:
-                others.append(word)
-        self._words.update(zip(others, self._encode([w.decode() for w in others])))
-        if new := list({tail for _, tail in plain.values()} - self._tails.keys()):
-            self._tails.update(zip(new, self._encode(new)))
-        cores = list({core for core, _ in plain.values()})
-        joined = self._tokenizer.encode(" ".join(cores), add_special_tokens=False)
-        ids, of = joined.ids, np.array(joined.word_ids, np.int64)
-        edges = np.searchsorted(of, np.arange(len(cores) + 1)).tolist()
-        known = {core: ids[a:b] for core, a, b in zip(cores, edges, edges[1:])}
-        tails = self._tails
-        self._words.update((word, known[core] + tails[tail]) for word, (core, tail) in plain.items())
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        if len(self._words) > CACHED_WORDS:
-            self._words = {}
-        known = self._words
-        if new := set(chain.from_iterable(split)) - known.keys():
-            self._learn(new)
-            known = self._words
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in split]
+        self._model = self._tokenizer.model
+        alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = {c: alphabet.pre_tokenize_str(c.lower())[0][0] for c in map(chr, range(256)) if c.isalpha()}
+        # Only letters whose own encoding the model reproduces are taken for plain.
+        self._letters = {ord(c): to for c, to in letters.items() if self._plain(to) == self._encode(c)}
+        self._cores: dict[str, bytes] = {}
+        self._tails: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def _plain(self, letters: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(letters)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        core = text.rstrip(_TAIL)
+        if core.isalpha() and all(map(self._letters.__contains__, map(ord, core))):
+            tail = text[len(core):]
+            if tail not in self._tails:
+                self._tails[tail] = self._encode(tail) if tail else b""
+            letters = core.translate(self._letters)
+            known = self._cores.get(letters)
+            if known is None:
+                known = self._cores[letters] = self._plain(letters)
+            ids = known + self._tails[tail]
+        else:
+            ids = self._encode(text)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> np.ndarray:
+        for cache in (self, self._cores, self._tails):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<i4")
 
 
 class Packer:
@@ -200,9 +204,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, tiers: tuple[int, ...]
                  "sequence_tokens", "step_group", "token_ids"])
 
         for batch in batches:
-            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
-                ids = np.append(ids, np.int32(END_TOKEN)).astype("<i4")
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+                ids = np.append(tokenizer.encode(text or b""), np.array([END_TOKEN], "<i4"))
                 held[count] = doc_id, ids
                 packer.add(count, len(ids))
                 count += 1
