@@ -8,9 +8,9 @@ threshold, given the matches so far, falls below the allowed miss. Survivors are
 confirmed on their full shingle sets.
 
 Large buckets never emit all their pairs. First every member is compared with
-the bucket's smallest id only. Only members that are still in different groups
-afterwards are compared with each other: once with the best partner for each,
-and then, for what is left, with all.
+the bucket's smallest id only, which joins most of them in one group. Members
+left outside are then looked up in an index of the shingles of that whole
+group, which gives at most one link each, and compared among themselves.
 
 Edge cases: null and empty texts have no shingles and stay alone; texts of one to
 four words are one shingle; a null id stays alone, with itself as its group.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapidary.llm import text_arrays as ta
@@ -35,8 +35,8 @@ HASHES, BAND_ROWS = 128, 4
 #: Signatures are compared in batches of this size.
 BATCH = 16
 MISS = 1e-4
-#: Members of a bucket that one task compares with the outsiders.
-BUCKET_BLOCK = 4000
+#: Members of a bucket or group that one task compares with outsiders, and outsiders at a time.
+BLOCK = 1000
 
 _CODE_BITS = 50
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -143,42 +143,82 @@ def _first_pairs(members: DataFrame, classes: DataFrame, bounds: list[int]) -> D
     return signed.select("id", "hub", "left", "right").mapInArrow(prune, "a long, b long")
 
 
-def _further_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, bounds: list[int],
-                   best_only: bool) -> DataFrame:
-    """Pairs in a common bucket but in different groups, as far as their signatures allow.
+def _blocks(count: str) -> Column:
+    return F.ceil(F.col(count) / BLOCK).cast("int")
 
-    A bucket's outsiders, those not in its first group, meet its other members
-    in blocks. With ``best_only`` each outsider keeps its best partner only.
-    """
+
+def _each(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+
+def _outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest group: ``band``, ``id``, ``group`` and that group as ``main``."""
     named = members.join(groups, members["id"] == groups["node"], "left").select(
         "band", "id", F.coalesce("component", "id").alias("group"))
-    mixed = (named.groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.count("*").alias("n"))
-             .where("first < last AND n > 2"))
-    blocks = F.ceil(F.col("n") / BUCKET_BLOCK).cast("int")
-    home = F.pmod(F.hash("id"), blocks)
-    dealt = (named.join(mixed, "band").withColumn("home", home)
-             .withColumn("block", F.explode(F.when(F.col("group") == F.col("first"), F.array("home"))
-                                            .otherwise(F.sequence(F.lit(0), blocks - 1))))
-             .select("band", "block", "id", "group", (F.col("group") > F.col("first")).alias("outside"),
-                     (F.col("home") == F.col("block")).alias("own"))
+    main = (named.groupBy("band", "group").count().groupBy("band")
+            .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("n")).where("n > 1"))
+    return named.join(main, "band").where(F.col("group") != F.col("main")).select("band", "id", "group", "main")
+
+
+def _pairs_outside(outsiders: DataFrame, classes: DataFrame, bounds: list[int]) -> DataFrame:
+    """Pairs of a bucket's outsiders from different groups, as far as their signatures allow."""
+    sizes = outsiders.groupBy("band").count().where("count > 1")
+    dealt = (outsiders.join(sizes, "band").withColumn("home", F.pmod(F.hash("id"), _blocks("count")))
+             .withColumn("block", _each(_blocks("count")))
+             .select("band", "block", "id", "group", (F.col("home") == F.col("block")).alias("own"))
              .join(classes.select("id", "signature"), "id"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, group = table.column("id").to_numpy(), table.column("group").to_numpy()
-        own = np.flatnonzero(table.column("own").to_numpy())
-        signed, pairs = _matrix(table.column("signature")), []
-        for outsider in np.flatnonzero(table.column("outside").to_numpy()):
-            others = own[group[own] != group[outsider]]
-            alive, matches = similar(np.broadcast_to(signed[outsider], (len(others), HASHES)), signed[others], bounds)
-            if best_only and len(alive):
-                alive = alive[[int(matches.argmax())]]
-            pairs += [(ids[outsider], ids[other]) for other in others[alive]]
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+        own, signed = np.flatnonzero(table.column("own").to_numpy()), _matrix(table.column("signature"))
+        pairs = [np.zeros((0, 2), np.int64)]
+        for row, key in enumerate(ids):
+            others = own[(group[own] != group[row]) & (ids[own] < key)]
+            alive, _ = similar(np.broadcast_to(signed[row], (len(others), HASHES)), signed[others], bounds)
+            pairs.append(np.column_stack((np.full(len(alive), key), ids[others[alive]])))
+        a, b = np.concatenate(pairs).T
+        return pa.table({"a": a, "b": b})
 
     return dealt.groupBy("band", "block").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _links_to_groups(outsiders: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """A link for each outsider that is similar enough to any member of its buckets' largest groups."""
+    percent = round(100 * similarity)
+    visits = outsiders.select("id", F.col("main").alias("group")).distinct()
+    inside = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
+    alone = visits.select(F.col("group").alias("id"), "group").distinct().join(inside, "group", "left_anti")
+    sizes = (visits.groupBy("group").agg(F.count("*").alias("visitors"))
+             .join(inside.unionByName(alone).groupBy("group").agg(F.count("*").alias("members")), "group"))
+    place = F.pmod(F.hash("id"), _blocks("members")), F.pmod(F.hash("id"), _blocks("visitors"))
+    residents = (inside.unionByName(alone).join(sizes, "group").withColumn("block", place[0])
+                 .withColumn("slice", _each(_blocks("visitors"))).withColumn("visitor", F.lit(False)))
+    guests = (visits.join(sizes, "group").withColumn("slice", place[1])
+              .withColumn("block", _each(_blocks("members"))).withColumn("visitor", F.lit(True)))
+    dealt = (residents.unionByName(guests).select("group", "block", "slice", "visitor", "id").join(sets, "id"))
+
+    def look_up(table: pa.Table) -> pa.Table:
+        ids, visitor = table.column("id").to_numpy(), table.column("visitor").to_numpy()
+        own = [np.frombuffer(codes, np.uint64) for codes in table.column("codes").to_pylist()]
+        members, links = np.flatnonzero(~visitor), []
+        sizes = np.array([len(own[m]) for m in members], np.int64)
+        codes = np.concatenate([own[m] for m in members] or [np.zeros(0, np.uint64)])
+        order = np.argsort(codes, kind="stable")
+        codes, holder = codes[order], np.repeat(np.arange(len(members)), sizes)[order]
+        for row in np.flatnonzero(visitor) if len(members) else ():
+            low, high = np.searchsorted(codes, own[row]), np.searchsorted(codes, own[row], "right")
+            counts = high - low
+            places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            common = np.bincount(holder[places], minlength=len(members))
+            near = np.flatnonzero(100 * common >= percent * (sizes + len(own[row]) - common))
+            if len(near):
+                links.append((ids[row], ids[members[near[0]]]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return dealt.groupBy("group", "block", "slice").applyInArrow(look_up, "a long, b long").checkpoint()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     percent = round(100 * similarity)
@@ -229,10 +269,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, miss: float
     sets = _full_sets(docs, members.select("id").distinct()).checkpoint()
 
     links = _confirmed(_first_pairs(members, classes, bounds), sets, similarity)
-    for best_only in (True, False):
-        groups = connected_components(links, "a", "b")
-        links = links.unionByName(_confirmed(
-            _further_pairs(members, classes, groups, bounds, best_only), sets, similarity))
+    groups = connected_components(links, "a", "b")
+    outsiders = _outsiders(members, groups).checkpoint()
+    links = (links.unionByName(_links_to_groups(outsiders, groups, sets, similarity))
+             .unionByName(_confirmed(_pairs_outside(outsiders, classes, bounds), sets, similarity)))
     groups = connected_components(links, "a", "b")
     found = rows.join(leaders, "set_key", "left").join(groups, F.col("leader") == F.col("node"), "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "leader", "doc_id")).otherwise(F.col("doc_id"))
