@@ -327,25 +327,26 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- pipelines (write tables below the session's shared checkpoint folder) -----------
 
-def _store(spark: SparkSession, purpose: str):
+def _store(spark: SparkSession, purpose: str, store: str | None = None):
+    """The store in the folder ``store``, which later calls may continue, or a new one."""
     from lapidary.plans.store import TableStore
     from lapidary.session import new_work_dir
-    return TableStore(spark, new_work_dir(spark, purpose))
+    return TableStore(spark, store or new_work_dir(spark, purpose))
 
 
-def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_all_feeds(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     from lapidary.plans.pipeline import run_operational
-    return run_operational(_feeds(spark, folder), _store(spark, "store"))
+    return run_operational(_feeds(spark, folder), _store(spark, "store", store))
 
 
-def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     from lapidary.plans.pipeline import run_warehouse
-    return run_warehouse(_feeds(spark, folder), _store(spark, "warehouse"))
+    return run_warehouse(_feeds(spark, folder), _store(spark, "warehouse", store))
 
 
-def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     from lapidary.plans.pipeline import nightly_refresh as refresh
-    return refresh(_feeds(spark, folder), _store(spark, "nightly"))
+    return refresh(_feeds(spark, folder), _store(spark, "nightly", store))
 
 
 def feed_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lapidary.functions.exprs import (digits_only, fold_key, is_cancelled_or_returned,
                                       line_amount, lower_key, month_start, wide_money)
+from lapidary.operators.components import connected_components
 from lapidary.operators.ranking import count_smaller
 from lapidary.operators.snapshot import distinct_lines, latest_rows
 from lapidary.plans.warehouse import customer_snapshot
@@ -146,14 +147,11 @@ def top_liked_products_monthly(feeds, n: int = 10) -> DataFrame:
                .select("month", "product_id", "likers", F.col("rank").cast("int")))
 
 
-def customer_identity_clusters(feeds, as_of=dt.date(9999, 12, 31), max_rounds: int = 100
-                               ) -> DataFrame:
+def customer_identity_clusters(feeds, as_of=dt.date(9999, 12, 31)) -> DataFrame:
     """Connected groups of accounts sharing an email, a phone or a default address.
 
-    Accounts sharing a key are linked to a group node for that key (a star,
-    never all pairs), and components are found by alternating minimum labels
-    between accounts and groups until nothing changes.  Each round's labels
-    are checkpointed so the plan stays short however many rounds it takes.
+    Accounts sharing a key are linked to the smallest of them (a star, never
+    all pairs), and the components of these links are the clusters.
     """
     cust = latest_rows(feeds["customer_feed"], "customer_id")
     snap = customer_snapshot(feeds["customer_feed"], feeds["address_feed"], as_of)
@@ -165,25 +163,11 @@ def customer_identity_clusters(feeds, as_of=dt.date(9999, 12, 31), max_rounds: i
                             .select("customer_id",
                                     F.concat(F.lit("a:"), fold_key("address")).alias("g")))
                .where(F.col("g").isNotNull()).distinct())
-    # Only groups with two or more members link anything.
-    sizes = members.groupBy("g").agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= 2)
-    members = members.join(sizes.select("g"), "g").persist()
-    labels = members.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = (members.join(labels, "customer_id")
-                     .groupBy("g").agg(F.min("label").alias("gl")))
-        new = (members.join(group_min, "g").groupBy("customer_id")
-               .agg(F.min("gl").alias("label"))).checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "customer_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    members.unpersist()
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(size, "label").where(F.col("cluster_size") >= 2)
-                  .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    first = members.groupBy("g").agg(F.min("customer_id").alias("first"))
+    found = connected_components(members.join(first, "g"), "customer_id", "first")
+    size = found.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return found.join(size, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 # ---- reference SQL (DuckDB, over views named after the feeds) ---------------------------

@@ -121,7 +121,9 @@ def load_categories(product_feed: DataFrame, existing: DataFrame | None):
     new = dense_key(new, ["feed_date", "name"], "id", start)
     rows = _shape(new.withColumn("description", F.lit(None).cast("string"))
                      .withColumn("loaded_on", F.col("feed_date")), "categories")
-    stats = (names.groupBy("feed_date").agg(F.count(F.lit(1)).alias("rows_read"))
+    # A day whose products all lack a category still has its row.
+    stats = (product_feed.select("feed_date", "category_name").distinct()
+                  .groupBy("feed_date").agg(F.count("category_name").alias("rows_read"))
                   .join(rows.groupBy(F.col("loaded_on").alias("feed_date"))
                             .agg(F.count(F.lit(1)).alias("rows_inserted")), "feed_date", "left")
                   .select("feed_date", F.lit("categories").alias("table_name"), "rows_read",

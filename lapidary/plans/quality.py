@@ -29,10 +29,14 @@ FEED_REFERENCES = [
 ]
 
 
+# A product without a category is kept out of the store but is no fault of the feed.
+REPORTED = REQUIRED | {"product_feed": ["name", "price"]}
+
+
 def validate_feeds(feeds) -> DataFrame:
     """Every feed row lacking a required value or referencing nothing, per reason."""
     parts = []
-    for feed, required in REQUIRED.items():
+    for feed, required in REPORTED.items():
         df = feeds[feed]
         reasons = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in required]
         for child, col, parent, pid in FEED_REFERENCES:
@@ -334,8 +338,6 @@ WITH r AS (
     WHERE name IS NULL
   UNION ALL SELECT 'product_feed', product_id, feed_date, 'missing price' FROM product_feed
     WHERE price IS NULL
-  UNION ALL SELECT 'product_feed', product_id, feed_date, 'missing category_name' FROM product_feed
-    WHERE category_name IS NULL
   UNION ALL SELECT 'order_feed', order_id, feed_date, 'missing total_cost' FROM order_feed
     WHERE total_cost IS NULL
   UNION ALL SELECT 'order_feed', order_id, feed_date, 'missing payment_method' FROM order_feed

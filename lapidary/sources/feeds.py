@@ -59,17 +59,22 @@ class Feeds:
             f.upto = min(a, b)
         return f
 
-    def between(self, first, last) -> dict[str, DataFrame]:
-        """Each dated feed restricted to files from ``first`` to ``last``."""
+    def on(self, days: list) -> dict[str, DataFrame]:
+        """Each dated feed restricted to the files of exactly these days."""
         out = {}
         for name in FEEDS:
             df = self[name]
             if "feed_date" in df.columns:
-                df = df.where(F.col("feed_date").between(F.lit(first).cast("date"),
-                                                         F.lit(last).cast("date")))
+                df = df.where(F.col("feed_date").isin(days))
             out[name] = df
         return out
 
+    def between(self, first, last) -> dict[str, DataFrame]:
+        """Each dated feed restricted to files from ``first`` to ``last``."""
+        dates = F.lit(first).cast("date"), F.lit(last).cast("date")
+        return {name: self[name].where(F.col("feed_date").between(*dates))
+                if "feed_date" in self[name].columns else self[name] for name in FEEDS}
+
     def with_frames(self, **frames: DataFrame) -> "Feeds":
         return Feeds(self.spark, self.folder, self.upto, {**self._frames, **frames})
 

@@ -47,7 +47,7 @@ def simulate_operational(f: dict[str, pd.DataFrame]):
     stats = []
 
     def stat(d, table, read, inserted, rejected):
-        if read:
+        if read or table == "categories" and by_day["product_feed"].get(d):
             stats.append((d, table, read, inserted, rejected, read - inserted - rejected))
 
     for d in days:
