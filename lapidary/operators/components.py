@@ -21,6 +21,10 @@ def _with_minimum(edges: DataFrame) -> DataFrame:
     return edges.join(smallest, "u").withColumn("m", F.least("u", "m"))
 
 
+def _checksum(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """For each node on an edge, ``node`` and ``component``, the smallest node it can reach.
 
@@ -31,16 +35,16 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     low, high = F.least(left, right), F.greatest(left, right)
     edges = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right)))
              .select(high.alias("u"), low.alias("v")).distinct().checkpoint())
-    before = None
+    before = _checksum(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (_with_minimum(both).where(F.col("v") > F.col("u"))
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
         small = _with_minimum(large).select(
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
             .alias("e")).select("e.*")
         edges = small.where(F.col("u") != F.col("v")).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        now = _checksum(edges)
         if now == before:
             break
         before = now
