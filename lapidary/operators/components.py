@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of edges.
 
-Two steps alternate until the edges stop changing. *Large star* links every
+Two steps alternate until neither moves an edge. *Large star* links every
 larger neighbour of a node to the node's smallest neighbour, and *small star*
 does the same for the smaller ones. Each pair of steps shortens long chains by
 a factor, so the number of rounds grows with the logarithm of their length,
@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 from lapidary.session import checkpoint_root
 
 
-def _with_minimum(edges: DataFrame) -> DataFrame:
-    """Add each ``u``'s smallest neighbour, itself included, as ``m``."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(smallest, "u").withColumn("m", F.least("u", "m"))
-
-
-def _checksum(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _smallest(edges: DataFrame) -> DataFrame:
+    """Each ``u`` with its smallest neighbour among the smaller ones, as ``least``."""
+    return edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("least"))
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -32,21 +27,17 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Nodes that only have loops are left out.
     """
     checkpoint_root(edges.sparkSession)
-    low, high = F.least(left, right), F.greatest(left, right)
+    # An edge runs from its larger node ``u`` to its smaller node ``v``.
     edges = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right)))
-             .select(high.alias("u"), low.alias("v")).distinct().checkpoint())
-    before = _checksum(edges)
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (_with_minimum(both).where(F.col("v") > F.col("u"))
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        small = _with_minimum(large).select(
-            F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
-            .alias("e")).select("e.*")
-        edges = small.where(F.col("u") != F.col("v")).distinct().checkpoint()
-        now = _checksum(edges)
-        if now == before:
-            break
-        before = now
+             .select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).checkpoint())
+    unsettled = True
+    while unsettled:
+        large = (edges.join(_smallest(edges), F.col("v") == F.col("node"), "left")
+                 .select("u", F.coalesce("least", "v").alias("v"), F.col("least").isNotNull().alias("moved")))
+        small = (large.join(_smallest(large), F.col("u") == F.col("node"))
+                 .withColumn("moved", F.col("moved") | (F.col("v") != F.col("least")))
+                 .select("moved", F.col("least").alias("v"), F.explode(F.array("u", "v")).alias("u")))
+        edges = small.where("u != v").groupBy("u", "v").agg(F.max("moved").alias("moved")).checkpoint()
+        unsettled = not edges.where("moved").isEmpty()
     nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
