@@ -271,7 +271,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, miss: float
     links = _confirmed(_first_pairs(members, classes, bounds), sets, similarity)
     groups = connected_components(links, "a", "b")
     outsiders = _outsiders(members, groups).checkpoint()
-    links = (links.unionByName(_links_to_groups(outsiders, groups, sets, similarity))
+    links = (groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+             .unionByName(_links_to_groups(outsiders, groups, sets, similarity))
              .unionByName(_confirmed(_pairs_outside(outsiders, classes, bounds), sets, similarity)))
     groups = connected_components(links, "a", "b")
     found = rows.join(leaders, "set_key", "left").join(groups, F.col("leader") == F.col("node"), "left")
