@@ -69,9 +69,9 @@ def collapse_blanks(c: Column) -> Column:
 
 
 def lower_key(c: str | Column) -> Column:
-    """Trimmed and lower-cased (the key used for emails)."""
+    """Lower-cased, without outer white space (the key used for emails)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def digits_only(c: str | Column) -> Column:

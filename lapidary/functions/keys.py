@@ -18,33 +18,17 @@ from lapidary.session import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-# Up to this many rows are numbered by one ordered window in a single task;
-# beyond it the range-partitioned method keeps the work parallel.
-SMALL_ROWS = 200_000
-
-
 def dense_key(df: DataFrame, order: list[str | Column], key: str,
-              start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
+              start: int | Column = 0) -> DataFrame:
     """Add ``key`` = start + 1, 2, ... in the order of ``order``.
 
     ``order`` must be a total order (ties get an arbitrary but fixed order).
     ``start`` is the largest key already taken, so appends continue a table.
-    A bounded count first proves whether the input is small: a small input is
-    numbered by one ordered window (a single task, no checkpoint), a larger
-    one by ranges as described above.
     """
-    spark = df.sparkSession
+    checkpoint_root(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    # Kept, so that the size check and the numbering read the input once.
-    df = df.persist()
-    if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
-        return df.withColumn(key, (start_col + F.row_number().over(Window.orderBy(*cols)))
-                             .cast("long"))
-    checkpoint_root(spark)
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(num_partitions, *cols)
+    ranged = (df.repartitionByRange(*cols)
                 .sortWithinPartitions(*cols)
                 .withColumn("_kp", F.spark_partition_id())
                 .withColumn("_km", F.monotonically_increasing_id())

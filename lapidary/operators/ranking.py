@@ -1,35 +1,36 @@
 """Exact global ranks without a single-partition window.
 
 "How many rows have a smaller value" needs one global order.  An unpartitioned
-window would move every row into one task, so the values are cut into value
-ranges at approximate quantiles (a pass that returns at most ``buckets``
-numbers), counted per range, and ranked exactly inside each range; the
-running count of the earlier ranges is the offset.  Equal values always fall
-in the same range, so ties are ranked together.
+window would move every row into one task, so the rows are first counted per
+distinct value.  The distinct values are cut into ranges, and the count of
+smaller rows is the running total inside a value's range plus the totals of
+the earlier ranges.  Rows then look their value up, so a value that very many
+rows share costs no more than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapidary.session import checkpoint_root
 
-def count_smaller(df: DataFrame, col: str, out: str, buckets: int = 256) -> DataFrame:
-    """Add ``out`` = number of rows of ``df`` whose ``col`` is smaller (NULLs excluded)."""
-    base = df.withColumn("_v", F.col(col).cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = base.where(F.col("_v").isNotNull()).approxQuantile("_v", probs, 1.0 / (4 * buckets))
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    b = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep")
-    with_b = b.transform(base)
-    per_bucket = with_b.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
-    # One row per bucket: the ordered window is bounded by ``buckets``.
-    offsets = per_bucket.select(
-        "_b", F.coalesce(F.sum("_bn").over(
-            Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_off"))
-    w = Window.partitionBy("_b").orderBy(F.col(col))
-    return (with_b.join(F.broadcast(offsets), "_b")
-                  .withColumn(out, (F.col("_off") + F.rank().over(w) - 1).cast("long"))
-                  .drop("_v", "_b", "_off"))
+
+def count_smaller(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out`` = number of rows of ``df`` whose ``col`` is smaller.
+
+    NULLs are not counted and get NULL.
+    """
+    checkpoint_root(df.sparkSession)
+    # The bounds of the ranges are sampled; the checkpoint fixes them for both reads.
+    values = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v"))
+                .agg(F.count(F.lit(1)).alias("_n"))
+                .repartitionByRange("_v").withColumn("_p", F.spark_partition_id()).checkpoint())
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: the ordered window is bounded by the partition count.
+    offsets = values.groupBy("_p").agg(F.sum("_n").alias("_n")).select(
+        "_p", F.coalesce(F.sum("_n").over(earlier.orderBy("_p")), F.lit(0)).alias("_off"))
+    inside = F.coalesce(F.sum("_n").over(earlier.partitionBy("_p").orderBy("_v")), F.lit(0))
+    smaller = (values.withColumn("_in", inside).join(F.broadcast(offsets), "_p")
+                     .select("_v", (F.col("_off") + F.col("_in")).cast("long").alias(out)))
+    return df.join(smaller, F.col(col) == F.col("_v"), "left").drop("_v")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapidary.functions.exprs import (digits_only, fold_key, is_cancelled_or_returned,
-                                      line_amount, lower_key, month_start, wide_money)
+                                      line_amount, month_start, wide_money)
 from lapidary.operators.components import connected_components
 from lapidary.operators.ranking import count_smaller
 from lapidary.operators.snapshot import distinct_lines, latest_rows
@@ -156,7 +156,7 @@ def customer_identity_clusters(feeds, as_of=dt.date(9999, 12, 31)) -> DataFrame:
     cust = latest_rows(feeds["customer_feed"], "customer_id")
     snap = customer_snapshot(feeds["customer_feed"], feeds["address_feed"], as_of)
     phone = digits_only("phone")
-    members = (cust.select("customer_id", F.concat(F.lit("e:"), lower_key("email")).alias("g"))
+    members = (cust.select("customer_id", F.concat(F.lit("e:"), fold_key("email")).alias("g"))
                .unionByName(cust.where(F.length(phone) >= 7)
                             .select("customer_id", F.concat(F.lit("p:"), phone).alias("g")))
                .unionByName(snap.where(F.col("address").isNotNull())

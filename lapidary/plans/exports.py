@@ -9,6 +9,10 @@ from lapidary.schemas import DATED_FEEDS, FEEDS
 from lapidary.sources.csv import read_feed_csv, write_feed_csv
 
 
+# Rows of one partition that one task writes.
+ROWS_PER_FILE = 5_000_000
+
+
 def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when both hold the same rows the same number of times (NULLs included)."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
@@ -40,8 +44,10 @@ def export_partitioned(df: DataFrame, path: str, part_cols: list[str],
     """Write ``df`` partitioned by ``part_cols``, replacing only changed partitions.
 
     Each partition's fingerprint is compared with the manifest of the last
-    export (kept below ``<path>/_manifests/run=<run>``, hidden from readers); only partitions that differ are written, with dynamic partition
-    overwrite, so untouched partitions keep their files.  Spark's commit
+    export (kept below ``<path>/_manifests/run=<run>``, hidden from readers); only
+    partitions that differ are written, with dynamic partition overwrite, so
+    untouched partitions keep their files.  Large partitions are written by
+    several tasks.  Spark's commit
     protocol stages the files and moves each partition in at job commit, so
     readers never see half a partition; the manifest is written afterwards.
     Returns the new manifest (partition, row_count, fingerprint).
@@ -50,24 +56,25 @@ def export_partitioned(df: DataFrame, path: str, part_cols: list[str],
     new = _fingerprints(df, part_cols).persist()
     old = _last_manifest(spark, path)
     if old is None:
-        changed = new.select(*part_cols)
+        changed = new.select(*part_cols, "row_count")
     else:
         j = new.alias("n").join(old.alias("o"), [new[c].eqNullSafe(old[c]) for c in part_cols],
                                 "left")
         changed = j.where(F.col("o.fingerprint").isNull()
                           | (F.col("o.fingerprint") != F.col("n.fingerprint"))
                           | (F.col("o.row_count") != F.col("n.row_count"))).select(
-            *[F.col(f"n.{c}").alias(c) for c in part_cols])
+            *[F.col(f"n.{c}").alias(c) for c in [*part_cols, "row_count"]])
     keys = [F.col(c) for c in part_cols]
     cond = None
     for c in part_cols:
         e = df[c].eqNullSafe(changed[c])
         cond = e if cond is None else cond & e
-    to_write = df.join(F.broadcast(changed), cond, "left_semi")
+    spread = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.ceil(changed["row_count"] / ROWS_PER_FILE))
+    to_write = df.join(F.broadcast(changed), cond).select(df["*"], spread.alias("_file"))
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        to_write.repartition(*keys).write.mode("overwrite").partitionBy(*part_cols).parquet(path)
+        to_write.repartition(*keys, "_file").drop("_file").write.mode("overwrite").partitionBy(*part_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     new.write.mode("errorifexists").parquet(f"{path}/_manifests/run={run}")

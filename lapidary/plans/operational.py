@@ -179,8 +179,10 @@ def load_orders(feed: DataFrame, customers_first: DataFrame, addresses_first: Da
 def load_order_details(feed: DataFrame, orders_first: DataFrame, products_first: DataFrame,
                        existing: DataFrame | None):
     """Lines of loaded orders and products with an unseen (order_id, product_id)."""
-    j = reference_loaded(feed, "order_id", orders_first, "order_id")
-    j = reference_loaded(j, "product_id", products_first, "product_id")
+    # Orders last: the search for repeated lines then reuses their partitioning,
+    # and no task holds all lines of the best-selling product.
+    j = reference_loaded(feed, "product_id", products_first, "product_id")
+    j = reference_loaded(j, "order_id", orders_first, "order_id")
     checked = (_with_reasons(j, "order_line_feed",
                              [F.when(~F.col("order_id_ok"), F.lit("unknown order_id")),
                               F.when(~F.col("product_id_ok"), F.lit("unknown product_id"))])
