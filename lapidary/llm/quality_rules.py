@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Every document gets a few counts over its whole text. A rule rejects a
-document when one of its ratios, such as symbols per word, exceeds a cutoff.
-Cutoffs are chosen per length class: starting from the most lenient one, a
-stricter cutoff is accepted as long as an exact binomial test on the documents
-labelled good shows that it rejects at most the allowed share of them. Tests
-within a rule go in a fixed order and stop at the first failure, and the error
-level is divided among all rules and classes, so that all certificates hold
-together. Where labels are too few to certify anything, a rule rejects nothing.
+document when one of its ratios, such as repeated words per word, exceeds a
+cutoff. All rules share one cutoff per length class: starting from the most
+lenient one, a stricter cutoff is accepted as long as an exact binomial test on
+the documents labelled good shows that all rules together reject at most the
+allowed share of them. Tests go in a fixed order and stop at the first failure,
+and the error level is divided among the classes, so that all certificates hold
+together. Classes with too few good labels to certify anything are judged
+together with their neighbours; only if all labels are too few does no rule
+reject anything.
 
 A floor that needs no labels comes first: texts under 50 words, and texts of
 which more than half the words lie in repeated three-word windows, fail.
@@ -18,6 +20,7 @@ with several labels counts once for each; repeated rows are judged alike.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,9 +46,12 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def rules() -> dict[str, Column]:
-    """Each rule's ratio; high values speak against a text, and 1 stands for anything above."""
+    """Each rule's ratio; high values speak against a text, and 1 stands for anything above.
+
+    Prose has few symbols, so theirs enters by its root: a cutoff of 0.3 allows 0.09 symbols per word.
+    """
     return {
-        "symbols": F.least(F.lit(1.0), F.try_divide("n_symbols", "n_words")),
+        "symbols": F.sqrt(F.least(F.lit(1.0), F.try_divide("n_symbols", "n_words"))),
         "repeats": F.try_divide("n_repeat_words", "n_words"),
         "lines": F.try_divide("n_dup_lines", "n_lines"),
         "capitals": F.try_divide("n_capitals", "word_chars"),
@@ -136,22 +142,35 @@ def _floor() -> Column:
             | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
 
 
+def pooled_classes(sizes: list[int], share: float, level: float) -> list[list[int]]:
+    """Runs of neighbouring length classes, each with enough good documents to certify a cutoff if any run has."""
+    runs: list[list[int]] = [[]]
+    for length in range(len(sizes)):
+        if chance_of_at_most(0, sum(sizes[k] for k in runs[-1]), share) <= level:
+            runs.append([])
+        runs[-1].append(length)
+    if len(runs) > 1 and chance_of_at_most(0, sum(sizes[k] for k in runs[-1]), share) > level:
+        runs[-2:] = [runs[-2] + runs[-1]]
+    return runs
+
+
 def learn_cutoffs(counts: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION,
-                  level: float = ERROR_LEVEL) -> dict[tuple[int, str], float]:
-    """Certified cutoffs by length class and rule; only small histograms reach this process."""
-    named = rules()
+                  level: float = ERROR_LEVEL) -> dict[int, float]:
+    """Certified cutoffs by length class; only small histograms reach this process."""
     good = (labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("doc_id"))
             .join(counts.where(~_floor()), "doc_id"))
-    ratios = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), F.ceil(ratio * STEPS).cast("int").alias("step"))
-                                 for name, ratio in named.items())))
-    histogram = (good.select(_length_class().alias("length_class"), ratios.alias("r"))
-                 .groupBy("length_class", "r.rule", "r.step").count().collect())
-    bins: dict[tuple[int, str], dict[int, int]] = {}
+    histogram = (good.groupBy(_length_class().alias("length_class"),
+                              F.ceil(F.greatest(*rules().values()) * STEPS).cast("int").alias("step")).count().collect())
+    bins: list[Counter[int]] = [Counter() for _ in range(len(LENGTH_CLASSES) + 1)]
     for row in histogram:
-        bins.setdefault((row["length_class"], row["rule"]), {})[row["step"]] = row["count"]
-    tests = len(named) * (len(LENGTH_CLASSES) + 1)
-    cutoffs = {key: certified_cutoff(b, false_rejection / len(named), level / tests) for key, b in bins.items()}
-    return {key: cutoff for key, cutoff in cutoffs.items() if cutoff is not None}
+        bins[row["length_class"]][row["step"]] += row["count"]
+    level /= len(bins)
+    cutoffs = {}
+    for run in pooled_classes([b.total() for b in bins], false_rejection, level):
+        cutoff = certified_cutoff(sum((bins[length] for length in run), Counter()), false_rejection, level)
+        if cutoff is not None:
+            cutoffs |= dict.fromkeys(run, cutoff)
+    return cutoffs
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION,
@@ -160,11 +179,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame, false_rejection: float = FAL
     checkpoint_root(docs.sparkSession)
     counts = text_counts(docs).checkpoint()
     cutoffs = learn_cutoffs(counts, labels, false_rejection, level)
-    broken = [F.when((_length_class() == length) & (rules()[rule] > cutoff), F.lit(rule))
-              for (length, rule), cutoff in sorted(cutoffs.items())]
+    cutoff = F.coalesce(*(F.when(_length_class() == length, F.lit(c)) for length, c in cutoffs.items()), F.lit(1.0))
+    broken = F.array(*(F.when(ratio > cutoff, F.lit(rule)) for rule, ratio in rules().items()))
     return (counts.withColumn("base_failed", _floor())
-            .withColumn("broken_rules", F.array_distinct(F.array_compact(F.array(*broken)))
-                        if broken else F.array().cast("array<string>"))
+            .withColumn("broken_rules", F.array_compact(broken))
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
             .select("doc_id", *_COUNTS[:5], "base_failed", "kept", "broken_rules"))
 
