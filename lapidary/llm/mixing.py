@@ -11,9 +11,12 @@ so a rerun draws the same documents.
 Topics are clusters of the documents' pooled word vectors. By default, targets
 flatten the marginals: a level's share is its share of words to the power 0.7.
 
-Edge cases: a null source or language is a level of its own; levels beyond the
-1000 largest of a marginal share one level; documents without words are drawn
-like others of their cell; repeated rows are drawn together.
+Every source and language is a level of its own, however many there are. A
+small table of cells is fitted in this process, a larger one by grouped sums in
+Spark; both meet the same targets.
+
+Edge cases: a null source or language is a level too; documents without words
+are drawn like others of their cell; repeated rows are drawn together.
 """
 
 from __future__ import annotations
@@ -26,13 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapidary.llm.quality_model import DIMENSIONS, pooled_documents, word_vectors
-from lapidary.session import checkpoint_root
+from lapidary.session import checkpoint_root, new_work_dir
 
 MARGINALS = ("source", "lang", "topic")
 TOPICS = 8
 #: Topics are fitted on about this many documents, chosen by a hash of their id.
 TOPIC_DOCUMENTS = 20_000
-LEVELS = 1000
+#: Up to this many cells are fitted in this process and broadcast.
+CELLS_HERE = 100_000
 FLATTENING = 0.7
 KEPT_SHARE = 0.8
 
@@ -78,7 +82,7 @@ def rake(words: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray],
         for k, target in enumerate(targets):
             rest = np.prod([factors[j][levels[j]] for j in range(len(targets)) if j != k], axis=0)
             low, high = np.zeros(len(target)), np.full(len(target), 1 / max(rest.min(), 1e-12))
-            for _ in range(40):  # the expected words grow with the factor
+            for _ in range(80):  # the expected words grow with the factor
                 middle = (low + high) / 2
                 found = np.bincount(levels[k], words * np.minimum(1, middle[levels[k]] * rest), len(target))
                 low, high = np.where(found < target, middle, low), np.where(found < target, high, middle)
@@ -89,7 +93,90 @@ def rake(words: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray],
     return np.minimum(1, np.prod([f[level] for f, level in zip(factors, levels)], axis=0))
 
 
-def mix_documents(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None,
+Targets = dict[str, dict[str | None, float]]
+
+
+def fit_cells_here(cells: DataFrame, targets: Targets | None, kept_share: float) -> DataFrame:
+    """The cells with their ``probability``, fitted in this process."""
+    rows = cells.select(*MARGINALS, "words").collect()
+    words = np.array([row["words"] for row in rows], np.float64)
+    levels, wanted = [], []
+    for marginal in MARGINALS:
+        order = {name: k for k, name in enumerate(dict.fromkeys(row[marginal] for row in rows))}
+        levels.append(np.array([order[row[marginal]] for row in rows], np.int64))
+        available = np.bincount(levels[-1], words, len(order))
+        if targets and marginal in targets:
+            shares = np.array([targets[marginal].get(name, 0.0) for name in order])
+        else:
+            shares = available ** FLATTENING
+        wanted.append(within_reach(kept_share * words.sum() * shares / max(shares.sum(), 1e-12), available))
+    found = rake(words, levels, wanted) if rows else []
+    return cells.sparkSession.createDataFrame(
+        [(*row[:3], float(p)) for row, p in zip(rows, found)],
+        ", ".join(f"{marginal} string" for marginal in MARGINALS) + ", probability double")
+
+
+def _level_targets(cells: DataFrame, marginal: str, shares: dict[str | None, float] | None, total: float) -> DataFrame:
+    """Each ``level`` of a marginal and its ``target``: the words wanted, as far as the level has them."""
+    levels = cells.groupBy(F.col(marginal).alias("level")).agg(F.sum("words").alias("available"))
+    if shares is None:
+        levels = levels.withColumn("share", F.pow("available", F.lit(FLATTENING)))
+    else:
+        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items()], "name string, share double")
+        levels = (levels.join(given, F.col("level").eqNullSafe(F.col("name")), "left")
+                  .select("level", "available", F.coalesce("share", F.lit(0.0)).alias("share")))
+    levels = levels.checkpoint()
+    scale = 0.0
+    while True:  # what short levels lack is spread over the others, until no further level falls short
+        wanted = scale * F.col("share")
+        found, open_ = levels.agg(F.sum(F.least("available", wanted)),
+                                  F.sum(F.when(wanted < F.col("available"), F.col("share")))).first()
+        if not open_ or total - found <= 1e-9 * total:
+            return levels.select("level", F.least("available", wanted).alias("target"))
+        scale += (total - found) / open_
+
+
+def fit_cells_in_spark(cells: DataFrame, targets: Targets | None, kept_share: float, rounds: int = 60) -> DataFrame:
+    """The cells with their ``probability``, fitted by grouped sums over any number of cells.
+
+    Each visit to a marginal moves the factor of every level once: in proportion
+    where too many words are expected, and by a Newton step where too few are.
+    Neither goes past the solution.
+    """
+    spark, work = cells.sparkSession, new_work_dir(cells.sparkSession, "mixing")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        """The rows read back from files; a checkpoint would carry over constraints that grow with every step."""
+        frame.write.parquet(f"{work}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{work}/{name}")
+
+    total = kept_share * (cells.agg(F.sum("words")).first()[0] or 0)
+    for marginal in MARGINALS:
+        wanted = _level_targets(cells, marginal, targets.get(marginal) if targets else None, total)
+        cells = (cells.join(wanted, F.col(marginal).eqNullSafe(F.col("level"))).drop("level")
+                 .withColumnRenamed("target", f"{marginal}_target").withColumn(f"{marginal}_factor", F.lit(1.0)))
+    cells = stored(cells, "start")
+    probability = F.least(F.lit(1.0), F.col("source_factor") * F.col("lang_factor") * F.col("topic_factor"))
+    for number in range(rounds):
+        cells = cells.withColumn("before", probability)
+        for marginal in MARGINALS:
+            factor = f"{marginal}_factor"
+            one, two = (F.col(f"{other}_factor") for other in MARGINALS if other != marginal)
+            sums = cells.groupBy(F.col(marginal).alias("level")).agg(
+                F.first(factor).alias("old"), F.first(f"{marginal}_target").alias("target"),
+                F.sum(F.col("words") * probability).alias("found"),
+                F.sum(F.when(probability < 1, F.col("words") * one * two)).alias("open"))
+            new = sums.select("level", F.coalesce(
+                F.when(F.col("found") > F.col("target"), F.col("old") * F.col("target") / F.col("found"))
+                .otherwise(F.col("old") + F.try_divide(F.col("target") - F.col("found"), F.col("open"))), "old").alias("new"))
+            cells = stored(cells.join(new, F.col(marginal).eqNullSafe(F.col("level")))
+                           .withColumn(factor, F.col("new")).drop("level", "new"), f"{number}-{marginal}")
+        if (cells.agg(F.max(F.abs(probability - F.col("before")))).first()[0] or 0) < 1e-4:
+            break
+    return cells.select(*MARGINALS, probability.alias("probability"))
+
+
+def mix_documents(docs: DataFrame, targets: Targets | None = None,
                   kept_share: float = KEPT_SHARE) -> DataFrame:
     """One row per document: its cell, ``n_words``, ``probability`` and whether it is ``kept``.
 
@@ -113,35 +200,15 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str | None, float]] |
                 ["doc_id", "source", "lang", "n_words", "topic"])
 
     named = pooled.mapInArrow(assign, "doc_id long, source string, lang string, n_words long, topic string")
-    # Only levels' sizes and the cells come to this process; both are bounded by LEVELS.
-    for marginal in ("source", "lang"):
-        largest = [row[0] for row in named.groupBy(marginal).agg(F.sum("n_words").alias("n"))
-                   .orderBy(F.desc("n"), marginal).limit(LEVELS).collect()]
-        known = F.col(marginal).isin([level for level in largest if level is not None])
-        named = named.withColumn(f"{marginal}_level", F.when(known, F.col(marginal)).when(
-            F.col(marginal).isNotNull(), F.lit("(other)")))
-    named = named.withColumn("topic_level", F.col("topic"))
-    columns = [f"{marginal}_level" for marginal in MARGINALS]
-    cells = named.groupBy(*columns).agg(F.sum("n_words").alias("n")).toPandas()
-    words = cells["n"].to_numpy(np.float64)
-    levels, wanted = [], []
-    for marginal, column in zip(MARGINALS, columns):
-        names = [None if name is None or name != name else name for name in cells[column]]
-        order = {name: k for k, name in enumerate(dict.fromkeys(names))}
-        levels.append(np.array([order[name] for name in names], np.int64))
-        if targets and marginal in targets:
-            shares = np.array([targets[marginal].get(name, 0.0) for name in order])
-        else:
-            shares = np.bincount(levels[-1], words, len(order)) ** FLATTENING
-        wanted.append(within_reach(kept_share * words.sum() * shares / max(shares.sum(), 1e-12),
-                                   np.bincount(levels[-1], words, len(order))))
-    cells["probability"] = rake(words, levels, wanted) if len(cells) else []
-    table = docs.sparkSession.createDataFrame(
-        [(*(order_name if order_name == order_name else None for order_name in row[:3]), float(row[-1]))
-         for row in cells.itertuples(index=False)], ", ".join(f"{c} string" for c in columns) + ", probability double")
-    cell = [named[c].eqNullSafe(table[c]) for c in columns]
+    cells = named.groupBy(*MARGINALS).agg(F.sum("n_words").cast("double").alias("words")).checkpoint()
+    if cells.count() <= CELLS_HERE:
+        fitted = F.broadcast(fit_cells_here(cells, targets, kept_share))
+    else:
+        fitted = fit_cells_in_spark(cells, targets, kept_share)
+    fitted = fitted.select(*(F.col(marginal).alias(f"{marginal}_level") for marginal in MARGINALS), "probability")
+    cell = [F.col(marginal).eqNullSafe(F.col(f"{marginal}_level")) for marginal in MARGINALS]
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
-    return (named.join(F.broadcast(table), cell[0] & cell[1] & cell[2])
+    return (named.join(fitted, cell[0] & cell[1] & cell[2])
             .select("doc_id", "source", "lang", "topic", "n_words", "probability", (draw < F.col("probability")).alias("kept")))
 
 

@@ -55,6 +55,29 @@ def test_mixture_follows_given_targets(spark):
     assert abs(sum(kept.values()) / 20_000 - 0.4) < 0.05
 
 
+def test_every_source_keeps_its_target(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('word', id % 7, ' and some more words') AS text",
+                                        "'xx' AS lang", "concat('site', id % 1500) AS source")
+    alike = mixing.mix_documents(docs, {"topic": {str(k): 1.0 for k in range(8)}}, kept_share=0.5)
+    sources = alike.groupBy("source").agg({"probability": "avg"}).toPandas().iloc[:, 1]
+    assert len(sources) == 1500 and sources.max() - sources.min() < 0.35
+    wanted = mixing.mix_documents(docs, {"source": {f"site{k}": 1.0 for k in range(900, 1000)}}, kept_share=0.05)
+    assert {row[0] for row in wanted.where("probability > 0.01").select("source").distinct().collect()} == {
+        f"site{k}" for k in range(900, 1000)}
+
+
+def test_cells_are_fitted_alike_here_and_in_spark(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"s{s}" if s else None, f"l{l}", str(t), float(rng.integers(1, 900)) * (1 + 20 * (s == 3)))
+            for s in range(12) for l in range(2) for t in range(3)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, words double")
+    targets = {"source": {None: 1.0, "s3": 2.0, "s5": 1.0, "s7": 1.0}}
+    here, there = ({row[:3]: row[3] for row in fit(cells, targets, 0.2).collect()}
+                   for fit in (mixing.fit_cells_here, mixing.fit_cells_in_spark))
+    assert here.keys() == there.keys()
+    assert max(abs(here[key] - there[key]) for key in here) < 1e-3
+
+
 @pytest.mark.parametrize("operator, expected", [
     (exact_dedup.exact_duplicates, True), (near_dedup.near_duplicates, True), (passage_dedup.remove_repeated_passages, True),
     (suffix_dedup.remove_repeated_strings, True), (mixing.mix_documents, True),
