@@ -4,7 +4,7 @@ A global ``row_number()`` moves every row into one task.  Instead the rows are
 range-partitioned on the ordering, sorted within partitions, and numbered
 locally; the per-partition counts (one small row per partition) become
 offsets.  The partition assignment depends on sampled range bounds, so the
-numbered rows are checkpointed before the counts are taken: both reads see the
+numbered rows are written before the counts are taken: both reads see the
 same partitions and the keys are repeatable.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapidary.session import checkpoint_root
+from lapidary.session import written
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -25,14 +25,12 @@ def dense_key(df: DataFrame, order: list[str | Column], key: str,
     ``order`` must be a total order (ties get an arbitrary but fixed order).
     ``start`` is the largest key already taken, so appends continue a table.
     """
-    checkpoint_root(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    ranged = (df.repartitionByRange(*cols)
-                .sortWithinPartitions(*cols)
-                .withColumn("_kp", F.spark_partition_id())
-                .withColumn("_km", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    ranged = written(df.repartitionByRange(*cols)
+                       .sortWithinPartitions(*cols)
+                       .withColumn("_kp", F.spark_partition_id())
+                       .withColumn("_km", F.monotonically_increasing_id()), "keys")
     counts = ranged.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"))
     # One row per partition: the running total is tiny and bounded by the
     # partition count, so an unpartitioned window over it is fine.

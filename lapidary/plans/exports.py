@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +67,10 @@ def export_partitioned(df: DataFrame, path: str, part_cols: list[str],
                           | (F.col("o.row_count") != F.col("n.row_count"))).select(
             *[F.col(f"n.{c}").alias(c) for c in [*part_cols, "row_count"]])
     keys = [F.col(c) for c in part_cols]
-    cond = None
-    for c in part_cols:
-        e = df[c].eqNullSafe(changed[c])
-        cond = e if cond is None else cond & e
-    spread = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.ceil(changed["row_count"] / ROWS_PER_FILE))
-    to_write = df.join(F.broadcast(changed), cond).select(df["*"], spread.alias("_file"))
+    changed = changed.toDF(*[f"_{c}" for c in part_cols], "_rows")
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in part_cols])
+    spread = F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / ROWS_PER_FILE))
+    to_write = df.join(F.broadcast(changed), cond).select(*df.columns, spread.alias("_file"))
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -54,7 +54,7 @@ class TableStore:
                 .select(F.col("day").alias("feed_date")).distinct())
 
     def new_run_id(self) -> str:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, layer: str, run: str, days: DataFrame | None = None) -> None:
@@ -90,8 +90,11 @@ class TableStore:
         return rows[0] if rows else None
 
     def read(self, layer: str, table: str, schema: T.StructType,
-             snapshot: bool = False) -> DataFrame | None:
-        """Committed rows of a table, or None if no run has written it."""
+             snapshot: bool = False, with_run: bool = False) -> DataFrame | None:
+        """Committed rows of a table, or None if no run has written it.
+
+        ``with_run`` adds the column ``run``, the run that wrote the row.
+        """
         runs = self.committed_runs(layer)
         if not runs:
             return None
@@ -107,4 +110,5 @@ class TableStore:
             if latest is None:
                 return None
             return df.where(F.col("run") == latest).drop("run")
-        return df.where(F.col("run").isin(runs)).drop("run")
+        df = df.where(F.col("run").isin(runs))
+        return df if with_run else df.drop("run")
