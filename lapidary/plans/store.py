@@ -74,9 +74,12 @@ class TableStore:
              .coalesce(1).write.mode("append").parquet(f"{self.root}/_progress"))
 
     # ---- tables ------------------------------------------------------------------
-    def write(self, layer: str, table: str, run: str, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/{layer}/{table}/run={run}")
+    def write(self, layer: str, table: str, run: str, df: DataFrame) -> DataFrame:
+        """Write a run's rows of a table; returns them as written, for the run's later steps."""
+        path = f"{self.root}/{layer}/{table}/run={run}"
+        df.write.mode("errorifexists").parquet(path)
         self._pending.setdefault(run, []).append((layer, table, run))
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _latest_write(self, layer: str, table: str, runs: list[str]) -> str | None:
         try:

@@ -1,8 +1,8 @@
 """Store-to-warehouse load: four dimensions, sales and shipping facts.
 
 The warehouse is loaded once per feed day from that day's snapshot of the
-feeds.  Every table is a deterministic function of the feeds up to the day, so
-all days of a batch are computed in one declarative plan per table:
+feeds.  All days of a run are computed in one declarative plan per table, and a
+run that continues a stored warehouse only computes what its own files add:
 
 * ``dim_customer`` - type 2 history from the per-customer fold
   (``lapidary.operators.scd2``), keyed by (start_date, customer_id).
@@ -18,16 +18,20 @@ all days of a batch are computed in one declarative plan per table:
 Facts are joined to dimensions with equi-joins; the customer version is an
 equi-join on customer_id with the validity range as a residual filter, which
 AQE can split when one account (the shop's walk-in account) is hot.
+
+Stored keys never change.  Files that arrive late, after later days are loaded,
+load as of one run day behind all files: they add what is missing, but no
+stored version or fact is judged again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapidary.functions.exprs import line_amount
 from lapidary.functions.joins import broadcast_if_small
-from lapidary.functions.keys import dense_key
+from lapidary.functions.keys import dense_key, max_key
 from lapidary.operators.scd2 import address_text, customer_versions
 from lapidary.operators.snapshot import distinct_lines, latest_rows
 from lapidary.schemas import WAREHOUSE, WAREHOUSE_ORDER
@@ -61,37 +65,62 @@ def dim_customer(customer_feed: DataFrame, address_feed: DataFrame) -> DataFrame
                   "dim_customer")
 
 
-def dim_product(product_feed: DataFrame) -> DataFrame:
-    first = latest_rows(product_feed, "product_id", earliest=True)
-    keyed = dense_key(first, ["feed_date", "product_id"], "product_key")
+def unseen(rows: DataFrame, stored: DataFrame | None, *keys: str) -> DataFrame:
+    """Rows whose key is not stored yet.
+
+    The new keys are few, so they are looked up in one scan of the stored key
+    columns, and the stored table is not shuffled.
+    """
+    if stored is None:
+        return rows
+    wanted = broadcast_if_small(rows.select(*keys).distinct())
+    known = stored.select(*keys).join(wanted, [stored[k].eqNullSafe(wanted[k]) for k in keys], "left_semi").distinct()
+    known = known.toDF(*[f"_{k}" for k in keys])
+    return rows.join(known, [rows[k].eqNullSafe(known[f"_{k}"]) for k in keys], "left_anti")
+
+
+def dim_product(product_feed: DataFrame, stored: DataFrame | None = None, run_day=None) -> DataFrame:
+    first = unseen(_loaded_rows(product_feed, "product_id", run_day), stored, "product_id")
+    keyed = dense_key(first, ["feed_date", "product_id"], "product_key", max_key(stored, "product_key"))
     return _shape(keyed.withColumn("category", F.col("category_name")), "dim_product",
                   ("feed_date",)).withColumnRenamed("feed_date", "first_day")
 
 
-def dim_time(order_feed: DataFrame) -> DataFrame:
+def dim_time(order_feed: DataFrame, stored: DataFrame | None = None, run_day=None) -> DataFrame:
     dates = (order_feed.where(F.col("created_at").isNotNull())
                        .groupBy(F.to_date("created_at").alias("date"))
-                       .agg(F.min("feed_date").alias("first_day")))
-    keyed = dense_key(dates, ["first_day", "date"], "time_key")
+                       .agg(_first_day(run_day)))
+    keyed = dense_key(unseen(dates, stored, "date"), ["first_day", "date"], "time_key", max_key(stored, "time_key"))
     return _shape(keyed.withColumn("day", F.dayofmonth("date"))
                        .withColumn("month", F.month("date"))
                        .withColumn("quarter", F.quarter("date"))
                        .withColumn("year", F.year("date")), "dim_time", ("first_day",))
 
 
-def dim_location(address_feed: DataFrame) -> DataFrame:
-    places = (address_feed.groupBy("city", "state", "country")
-                          .agg(F.min("feed_date").alias("first_day")))
-    keyed = dense_key(places, ["first_day", "city", "state", "country"], "location_key")
+def dim_location(address_feed: DataFrame, stored: DataFrame | None = None, run_day=None) -> DataFrame:
+    places = address_feed.groupBy("city", "state", "country").agg(_first_day(run_day))
+    keyed = dense_key(unseen(places, stored, "city", "state", "country"), ["first_day", "city", "state", "country"],
+                      "location_key", max_key(stored, "location_key"))
     return _shape(keyed, "dim_location", ("first_day",))
 
 
+def _first_day(run_day) -> Column:
+    day = F.min("feed_date") if run_day is None else F.max(F.lit(run_day))
+    return day.alias("first_day")
+
+
+def _loaded_rows(feed: DataFrame, key: str, run_day) -> DataFrame:
+    """The row that a new entity is loaded from: its first one, or on a later run day its latest."""
+    rows = latest_rows(feed, key, earliest=run_day is None)
+    return rows if run_day is None else rows.withColumn("feed_date", F.lit(run_day))
+
+
 # ---- facts -------------------------------------------------------------------------
 
-def first_order_rows(order_feed: DataFrame) -> DataFrame:
-    """Per order, its first row; ``load_day`` is the day the warehouse loads it."""
-    return (latest_rows(order_feed, "order_id", earliest=True)
-            .withColumnRenamed("feed_date", "load_day"))
+def first_order_rows(order_feed: DataFrame, stored: DataFrame | None = None, run_day=None) -> DataFrame:
+    """The row each order is loaded from; ``load_day`` is the day the warehouse loads it."""
+    rows = unseen(_loaded_rows(order_feed, "order_id", run_day), stored, "order_id")
+    return rows.withColumnRenamed("feed_date", "load_day")
 
 
 def _customer_key(orders: DataFrame, dim_cust: DataFrame) -> DataFrame:
@@ -114,8 +143,12 @@ def order_line_totals(order_feed: DataFrame, line_feed: DataFrame) -> DataFrame:
     Lines count when they had arrived by the order's load day.  One shuffle
     on order_id serves both the left join and the aggregation.
     """
-    orders = first_order_rows(order_feed).select("order_id", "load_day", "customer_id",
-                                                 "address_id", "order_status", "created_at")
+    return line_totals(first_order_rows(order_feed), line_feed)
+
+
+def line_totals(orders: DataFrame, line_feed: DataFrame) -> DataFrame:
+    """``order_line_totals`` of orders that carry their load day."""
+    orders = orders.select("order_id", "load_day", "customer_id", "address_id", "order_status", "created_at")
     lines = distinct_lines(line_feed).select(
         F.col("order_id").alias("_lo"), "line_id", "product_id", "quantity", "price",
         F.col("feed_date").alias("_lf"))
@@ -129,10 +162,10 @@ def order_line_totals(order_feed: DataFrame, line_feed: DataFrame) -> DataFrame:
         F.sum(line_amount()).alias("total_sales"))
 
 
-def fact_sales(order_feed: DataFrame, line_feed: DataFrame, dim_cust: DataFrame,
+def fact_sales(orders: DataFrame, line_feed: DataFrame, dim_cust: DataFrame,
                dim_t: DataFrame) -> DataFrame:
-    agg = order_line_totals(order_feed, line_feed)
-    facts = _time_key(_customer_key(agg, dim_cust), dim_t)
+    """Sales facts of orders given with their load day."""
+    facts = _time_key(_customer_key(line_totals(orders, line_feed), dim_cust), dim_t)
     return _shape(facts, "fact_sales", ("load_day",))
 
 
@@ -157,10 +190,10 @@ def shipping_status(c: str = "order_status"):
              .otherwise(F.lit("Shipped")))
 
 
-def fact_shipping(order_feed: DataFrame, address_feed: DataFrame, dim_cust: DataFrame,
-                  dim_t: DataFrame, dim_loc: DataFrame) -> DataFrame:
-    orders = first_order_rows(order_feed).select("order_id", "load_day", "customer_id",
-                                                 "address_id", "order_status", "created_at")
+def fact_shipping(orders: DataFrame, address_feed: DataFrame, dim_cust: DataFrame,
+                  dim_t: DataFrame, dim_loc: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Shipping facts of orders given with their load day."""
+    orders = orders.select("order_id", "load_day", "customer_id", "address_id", "order_status", "created_at")
     located = address_as_of(orders, address_feed)
     loc = broadcast_if_small(dim_loc.select(F.col("city").alias("_c"), F.col("state").alias("_s"),
                                             F.col("country").alias("_k"), "location_key"))
@@ -171,7 +204,7 @@ def fact_shipping(order_feed: DataFrame, address_feed: DataFrame, dim_cust: Data
     facts = (facts.withColumn("shipping_status", shipping_status())
                   .withColumn("shipping_cost", F.lit(0).cast("decimal(10,2)"))
                   .withColumn("shipping_date", F.to_date("created_at")))
-    keyed = dense_key(facts, ["load_day", "order_id"], "shipping_id")
+    keyed = dense_key(facts, ["load_day", "order_id"], "shipping_id", max_key(stored, "shipping_id"))
     return _shape(keyed, "fact_shipping", ("load_day",))
 
 
@@ -198,26 +231,35 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self.tables = _LazyTables(self)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist() if self.persist else df
+
     def _build(self, name: str) -> DataFrame:
         f = self.feeds
-        keep = (lambda d: d.persist()) if self.persist else (lambda d: d)
+        if name == "orders":
+            return self._keep(first_order_rows(f["order_feed"]))
         if name == "dim_customer":
-            return keep(dim_customer(f["customer_feed"], f["address_feed"]))
+            return self._keep(dim_customer(f["customer_feed"], f["address_feed"]))
         if name == "dim_product":
-            return keep(dim_product(f["product_feed"]))
+            return self._keep(dim_product(f["product_feed"]))
         if name == "dim_time":
-            return keep(dim_time(f["order_feed"]))
+            return self._keep(dim_time(f["order_feed"]))
         if name == "dim_location":
-            return keep(dim_location(f["address_feed"]))
+            return self._keep(dim_location(f["address_feed"]))
         if name == "fact_sales":
-            return keep(fact_sales(f["order_feed"], f["order_line_feed"],
-                                   self.tables["dim_customer"], self.tables["dim_time"]))
+            return self._keep(fact_sales(self.get("orders"), f["order_line_feed"], self.get("dim_customer"),
+                                         self.get("dim_time")))
         if name == "fact_shipping":
-            return keep(fact_shipping(f["order_feed"], f["address_feed"],
-                                      self.tables["dim_customer"], self.tables["dim_time"],
-                                      self.tables["dim_location"]))
+            return self._keep(fact_shipping(self.get("orders"), f["address_feed"], self.get("dim_customer"),
+                                            self.get("dim_time"), self.get("dim_location")))
         raise KeyError(name)
 
+    def release(self) -> None:
+        """Free the kept tables."""
+        for df in self._tables.values():
+            df.unpersist()
+        self._tables.clear()
+
     def get(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._build(name)

@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lapidary.operators.components import connected_components
-from lapidary.plans.pipeline import run_operational
+from lapidary.operators.integrity import check_unique
+from lapidary.plans.pipeline import run_operational, run_warehouse
 from lapidary.plans.store import TableStore
-from lapidary.schemas import OPERATIONAL
+from lapidary.plans.warehouse import customer_snapshot
+from lapidary.plans.warehouse_runs import read_warehouse, stored_sales
+from lapidary.schemas import DATED_FEEDS, OPERATIONAL
 from lapidary.session import new_work_dir
 from lapidary.sources.feeds import Feeds
 from tests.conftest import data_dir
@@ -36,3 +39,42 @@ def test_a_late_day_adds_only_its_own_rows(spark):
         stored = store.read("operational", table, schema)
         assert stored.count() - before[table] == added.get(table, 0), table
     assert run_operational(whole, store).isEmpty()
+
+
+def test_late_files_leave_the_stored_warehouse_alone(spark):
+    whole = Feeds(spark, data_dir("sf0.001")).cut("2022-12-31")
+    early = whole.with_frames(**{name: whole[name].where(F.dayofmonth("feed_date") != 15) for name in DATED_FEEDS})
+    store = TableStore(spark, new_work_dir(spark, "test-late-warehouse"))
+    run_warehouse(early, store)
+    before = {row["order_id"]: row for row in stored_sales(store).collect()}
+    added = {row["table_name"]: row for row in run_warehouse(whole, store).collect()}
+    after = {row["order_id"]: row for row in stored_sales(store).collect()}
+    assert {key: row for key, row in after.items() if row["run"] == 1} == before
+    assert len(after) - len(before) == added["fact_sales"]["rows_added"] > 0
+
+    tables, run_day = read_warehouse(store), dt.date(2023, 1, 1)
+    assert {row["run_date"] for row in added.values()} == {run_day}
+    for table, key in (("dim_customer", "customer_key"), ("dim_product", "product_key"), ("dim_time", "time_key"),
+                       ("dim_location", "location_key"), ("fact_shipping", "shipping_id"), ("fact_sales", "order_id")):
+        assert check_unique(tables.get(table), [key]).isEmpty(), table
+
+    feeds = {name: whole[name].toPandas() for name in DATED_FEEDS}
+    latest = feeds["order_feed"].sort_values("feed_date").drop_duplicates("order_id", keep="last").set_index("order_id")
+    lines = feeds["order_line_feed"].drop_duplicates("line_id").groupby("order_id")["quantity"].sum(min_count=1)
+    versions = tables.get("dim_customer").toPandas()
+    current = versions[versions["is_current"]].set_index("customer_id")["start_date"]
+    assert current.index.is_unique and set(current.index) == set(feeds["customer_feed"]["customer_id"])
+    for key, row in after.items():
+        if row["run"] == 2:
+            order = latest.loc[key]
+            customer = None if order["customer_id"] != order["customer_id"] else int(order["customer_id"])
+            known = customer if customer in current else None
+            assert (row["customer_id"], row["version_start"]) == (known, current.get(customer))
+            assert row["order_date"] == (order["created_at"].date() if order["created_at"] == order["created_at"] else None)
+            assert row["total_quantity"] == (int(lines[key]) if key in lines and lines[key] == lines[key] else None)
+    snapshot = {row["customer_id"]: row for row in customer_snapshot(whole["customer_feed"], whole["address_feed"], run_day).collect()}
+    for version in tables.get("dim_customer").where("is_current").collect():
+        for column in ("name", "email", "phone", "address"):
+            now = snapshot[version["customer_id"]][column]
+            assert now is None or version[column] is None or now == version[column]
+    assert run_warehouse(whole, store).isEmpty()

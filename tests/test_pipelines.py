@@ -47,7 +47,7 @@ def test_warehouse_in_runs_equals_one_build(spark):
     run_warehouse(feeds, store, upto="2023-01-31")
     run_warehouse(feeds, store)
     assert run_warehouse(feeds, store).isEmpty()
-    from lapidary.plans.pipeline import read_warehouse
+    from lapidary.plans.warehouse_runs import read_warehouse
     stored = read_warehouse(store)
     whole = build_warehouse_tables(feeds)
     for t in ["dim_customer", "dim_product", "dim_time", "dim_location", "fact_sales",
