@@ -8,20 +8,25 @@ or before its day, and is inserted only when its match key is new (see
 declarative plan per table, so a year of files costs a handful of shuffles
 rather than a job per day.  ``existing`` holds the tables as earlier batches
 left them; a batch never contains a day that was already loaded.
+
+What the store already holds counts as loaded before, whatever the dates of its
+files.  So a day that arrives late finds all parents, and rows that were once
+rejected can be loaded again when their parents have arrived.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapidary.functions.keys import dense_key, max_key
 from lapidary.operators.incremental import (first_day_inserts, flag_first_day_inserts,
                                             rejected_duplicate_files)
 from lapidary.operators.integrity import missing_reasons, reasons_array, reference_loaded
-from lapidary.schemas import FEED_ID, OPERATIONAL
+from lapidary.schemas import FEED_ID, FEEDS, OPERATIONAL
 
 REQUIRED = {
     "customer_feed": ["full_name", "email", "password"],
@@ -41,16 +46,36 @@ TABLE_FEED = {
 }
 
 
+class Staging:
+    """Tables kept in memory or on local disk while a load uses them."""
+
+    def __init__(self) -> None:
+        self._kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self._kept.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
+
 @dataclass
 class OperationalBatch:
-    """New rows per table, quarantined rows and per-day statistics."""
+    """New rows per table, rejected rows per feed with their reasons, and per-day statistics."""
     tables: dict[str, DataFrame]
-    quarantine: DataFrame
+    rejected: dict[str, DataFrame]
     stats: DataFrame
+    staging: Staging = field(default_factory=Staging)
 
-
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], OPERATIONAL[table])
+    @property
+    def quarantine(self) -> DataFrame:
+        """One row per rejected feed row and reason."""
+        parts = [rows.select(F.lit(feed).alias("feed"), F.col(FEED_ID[feed]).alias("row_id"), "feed_date",
+                             F.explode("reasons").alias("reason")) for feed, rows in self.rejected.items()]
+        return reduce(DataFrame.unionByName, parts)
 
 
 def _shape(df: DataFrame, table: str) -> DataFrame:
@@ -58,12 +83,12 @@ def _shape(df: DataFrame, table: str) -> DataFrame:
                       for f in OPERATIONAL[table].fields])
 
 
-def _first_loaded(*tables: DataFrame, id_col: str) -> DataFrame:
-    u = None
-    for t in tables:
-        part = t.select(F.col(id_col), F.col("loaded_on"))
-        u = part if u is None else u.unionByName(part)
-    return u.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+def _first_loaded(existing: DataFrame | None, new: DataFrame | None, id_col: str) -> DataFrame:
+    """The day from which on each id can be referred to; stored ids always can."""
+    parts = [] if new is None else [new.select(id_col, "loaded_on")]
+    if existing is not None:
+        parts.append(existing.select(id_col, F.lit("0001-01-01").cast("date").alias("loaded_on")))
+    return reduce(DataFrame.unionByName, parts).where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
         F.min("loaded_on").alias("first_day"))
 
 
@@ -71,13 +96,20 @@ def _with_reasons(df: DataFrame, feed: str, extra=()) -> DataFrame:
     return df.withColumn("_reasons", reasons_array(*missing_reasons(REQUIRED[feed]), *extra))
 
 
-def _quarantine(df: DataFrame, feed: str, file_reason: str | None = None) -> DataFrame:
-    reasons = F.col("_reasons")
-    if file_reason is not None:
-        reasons = F.when(F.col("_file_rejected") & (F.size(reasons) == 0),
-                         F.array(F.lit(file_reason))).otherwise(reasons)
-    return (df.select(F.lit(feed).alias("feed"), F.col(FEED_ID[feed]).alias("row_id"),
-                      "feed_date", F.explode(reasons).alias("reason")))
+def _judged(checked: DataFrame, key: list[str], existing: DataFrame | None) -> DataFrame:
+    """Feed rows with their reasons, flagged as rejected or to be inserted."""
+    checked = checked.withColumn("_rejected", F.size("_reasons") > 0)
+    return flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")), key, "_ok",
+                                  None if existing is None else existing.select(*key))
+
+
+def rejected_rows(checked: DataFrame, feed: str) -> DataFrame:
+    """Whole rejected feed rows and the array of their reasons."""
+    return checked.where("_rejected").select(*FEEDS[feed].names, F.col("_reasons").alias("reasons"))
+
+
+def inserted_rows(checked: DataFrame, table: str) -> DataFrame:
+    return _shape(checked.where("_insert").withColumn("loaded_on", F.col("feed_date")), table)
 
 
 def _stats(checked: DataFrame, table: str) -> DataFrame:
@@ -92,27 +124,20 @@ def _stats(checked: DataFrame, table: str) -> DataFrame:
                     .alias("rows_skipped")))
 
 
-def load_customers(feed: DataFrame, existing: DataFrame | None):
+def check_customers(feed: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Customers with an unseen exact email; a file repeating a new email is rejected whole."""
     checked = _with_reasons(feed, "customer_feed")
-    valid = checked.where(F.size("_reasons") == 0)
     known = existing.select("email") if existing is not None else None
-    bad_files = rejected_duplicate_files(valid, ["email"], known)
-    checked = (checked.join(F.broadcast(bad_files.withColumn("_file_rejected", F.lit(True))),
-                            "feed_date", "left")
-                      .withColumn("_file_rejected", F.coalesce("_file_rejected", F.lit(False)))
-                      .withColumn("_rejected", (F.size("_reasons") > 0) | F.col("_file_rejected")))
-    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")), ["email"],
-                                     "_ok", known).persist()
-    rows = _shape(checked.where("_insert").withColumnRenamed("full_name", "name")
-                  .withColumn("loaded_on", F.col("feed_date")), "customers")
-    quarantine = _quarantine(checked, "customer_feed", "repeated new email in file")
-    return rows, quarantine, _stats(checked, "customers")
+    bad_files = rejected_duplicate_files(checked.where(F.size("_reasons") == 0), ["email"], known)
+    checked = checked.join(F.broadcast(bad_files.withColumn("_bad_file", F.lit(True))), "feed_date", "left")
+    whole_file = F.col("_bad_file").isNotNull() & (F.size("_reasons") == 0)
+    checked = checked.withColumn("_reasons", F.when(whole_file, F.array(F.lit("repeated new email in file")))
+                                 .otherwise(F.col("_reasons")))
+    return _judged(checked, ["email"], existing).withColumn("name", F.col("full_name"))
 
 
 def load_categories(product_feed: DataFrame, existing: DataFrame | None):
     """Categories named in the product files and not seen before, numbered by (day, name)."""
-    spark = product_feed.sparkSession
     names = (product_feed.where(F.col("category_name").isNotNull())
                          .select("feed_date", F.col("category_name").alias("name")).distinct())
     known = existing.select("name") if existing is not None else None
@@ -130,107 +155,74 @@ def load_categories(product_feed: DataFrame, existing: DataFrame | None):
                           F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
                           F.lit(0).cast("long").alias("rows_rejected"))
                   .withColumn("rows_skipped", F.col("rows_read") - F.col("rows_inserted")))
-    return rows, spark.createDataFrame([], "feed string, row_id bigint, feed_date date, reason string"), stats
+    return rows, stats
 
 
-def load_products(feed: DataFrame, categories: DataFrame, existing: DataFrame | None):
+def check_products(feed: DataFrame, categories: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Products with an unseen exact (name, category); category resolved to its id."""
-    checked = _with_reasons(feed, "product_feed").withColumn("_rejected", F.size("_reasons") > 0)
-    known = existing.select("name", "category_name") if existing is not None else None
-    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
-                                     ["name", "category_name"], "_ok", known).persist()
+    checked = _judged(_with_reasons(feed, "product_feed"), ["name", "category_name"], existing)
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
-    rows = _shape(checked.where("_insert").join(cats, "category_name", "inner")
-                  .withColumn("loaded_on", F.col("feed_date")), "products")
-    return rows, _quarantine(checked, "product_feed"), _stats(checked, "products")
+    return checked.join(cats, "category_name", "left")
 
 
-def load_addresses(feed: DataFrame, customers_first: DataFrame, existing: DataFrame | None):
+def check_addresses(feed: DataFrame, customers_first: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Addresses of known customers with an unseen (customer_id, address_line1)."""
     j = reference_loaded(feed, "customer_id", customers_first, "customer_id")
-    checked = (_with_reasons(j, "address_feed",
-                             [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id"))])
-               .withColumn("_rejected", F.size("_reasons") > 0))
-    known = existing.select("customer_id", "address_line1") if existing is not None else None
-    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
-                                     ["customer_id", "address_line1"], "_ok", known).persist()
-    rows = _shape(checked.where("_insert").withColumn("loaded_on", F.col("feed_date")),
-                  "addresses")
-    return rows, _quarantine(checked, "address_feed"), _stats(checked, "addresses")
-
-
-def load_orders(feed: DataFrame, customers_first: DataFrame, addresses_first: DataFrame,
-                existing: DataFrame | None):
+    reasons = [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id"))]
+    return _judged(_with_reasons(j, "address_feed", reasons), ["customer_id", "address_line1"], existing)
+
+
+def check_orders(feed: DataFrame, customers_first: DataFrame, addresses_first: DataFrame,
+                 existing: DataFrame | None) -> DataFrame:
     """Orders with loaded references and an unseen (customer_id, created_at)."""
     j = reference_loaded(feed, "customer_id", customers_first, "customer_id")
     j = reference_loaded(j, "address_id", addresses_first, "address_id")
-    checked = (_with_reasons(j, "order_feed",
-                             [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id")),
-                              F.when(~F.col("address_id_ok"), F.lit("unknown address_id"))])
-               .withColumn("_rejected", F.size("_reasons") > 0))
-    known = existing.select("customer_id", "created_at") if existing is not None else None
-    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
-                                     ["customer_id", "created_at"], "_ok", known).persist()
-    rows = _shape(checked.where("_insert").withColumn("loaded_on", F.col("feed_date")),
-                  "orders")
-    return rows, _quarantine(checked, "order_feed"), _stats(checked, "orders")
-
-
-def load_order_details(feed: DataFrame, orders_first: DataFrame, products_first: DataFrame,
-                       existing: DataFrame | None):
+    reasons = [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id")),
+               F.when(~F.col("address_id_ok"), F.lit("unknown address_id"))]
+    return _judged(_with_reasons(j, "order_feed", reasons), ["customer_id", "created_at"], existing)
+
+
+def check_order_details(feed: DataFrame, orders_first: DataFrame, products_first: DataFrame,
+                        existing: DataFrame | None) -> DataFrame:
     """Lines of loaded orders and products with an unseen (order_id, product_id)."""
     # Orders last: the search for repeated lines then reuses their partitioning,
     # and no task holds all lines of the best-selling product.
     j = reference_loaded(feed, "product_id", products_first, "product_id")
     j = reference_loaded(j, "order_id", orders_first, "order_id")
-    checked = (_with_reasons(j, "order_line_feed",
-                             [F.when(~F.col("order_id_ok"), F.lit("unknown order_id")),
-                              F.when(~F.col("product_id_ok"), F.lit("unknown product_id"))])
-               .withColumn("_rejected", F.size("_reasons") > 0))
-    known = existing.select("order_id", "product_id") if existing is not None else None
-    checked = flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")),
-                                     ["order_id", "product_id"], "_ok", known).persist()
-    rows = _shape(checked.where("_insert").withColumn("loaded_on", F.col("feed_date")),
-                  "order_details")
-    return rows, _quarantine(checked, "order_line_feed"), _stats(checked, "order_details")
-
-
-def load_operational(feeds, existing: dict[str, DataFrame] | None = None,
-                     persist: bool = True) -> OperationalBatch:
+    reasons = [F.when(~F.col("order_id_ok"), F.lit("unknown order_id")),
+               F.when(~F.col("product_id_ok"), F.lit("unknown product_id"))]
+    return _judged(_with_reasons(j, "order_line_feed", reasons), ["order_id", "product_id"], existing)
+
+
+def load_operational(feeds, existing: dict[str, DataFrame] | None = None) -> OperationalBatch:
     """Load a batch of days into the six operational tables.
 
     ``feeds`` maps feed names to the batch's rows (a dict or ``Feeds``).  Each
-    table's new rows are materialised before the next table reads them, so
-    references resolve against exactly what was inserted.
+    checked feed is staged, since its rows, rejects and statistics come from the
+    same checks and later tables refer to it; release the batch's ``staging``
+    once its tables are written.
     """
-    existing = existing or {}
-    ex = existing.get
-
-    def keep(df: DataFrame) -> DataFrame:
-        return df.persist() if persist else df
-
-    cust, q1, s1 = load_customers(feeds["customer_feed"], ex("customers"))
-    cust = keep(cust)
-    cats, q2, s2 = load_categories(feeds["product_feed"], ex("categories"))
-    cats = keep(cats)
-    all_cats = cats if ex("categories") is None else ex("categories").unionByName(cats)
-    prods, q3, s3 = load_products(feeds["product_feed"], all_cats, ex("products"))
-    prods = keep(prods)
-
-    def first(table: str, new: DataFrame, id_col: str) -> DataFrame:
-        parts = [new] if ex(table) is None else [ex(table), new]
-        return _first_loaded(*parts, id_col=id_col)
-
-    addrs, q4, s4 = load_addresses(feeds["address_feed"], first("customers", cust, "customer_id"),
-                                   ex("addresses"))
-    addrs = keep(addrs)
-    orders, q5, s5 = load_orders(feeds["order_feed"], first("customers", cust, "customer_id"),
-                                 first("addresses", addrs, "address_id"), ex("orders"))
-    orders = keep(orders)
-    lines, q6, s6 = load_order_details(feeds["order_line_feed"], first("orders", orders, "order_id"),
-                                       first("products", prods, "product_id"), ex("order_details"))
-    tables = {"customers": cust, "categories": cats, "products": prods,
-              "addresses": addrs, "orders": orders, "order_details": keep(lines)}
-    quarantine = q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5).unionByName(q6)
-    stats = s1.unionByName(s2).unionByName(s3).unionByName(s4).unionByName(s5).unionByName(s6)
-    return OperationalBatch(tables, quarantine, stats)
+    old = (existing or {}).get
+    staging, tables, rejected, stats = Staging(), {}, {}, []
+
+    def first(table: str, id_col: str) -> DataFrame:
+        return _first_loaded(old(table), tables[table], id_col)
+
+    def take(table: str, checked: DataFrame) -> None:
+        checked, feed = staging.keep(checked), TABLE_FEED[table]
+        tables[table] = inserted_rows(checked, table)
+        rejected[feed] = rejected_rows(checked, feed)
+        stats.append(_stats(checked, table))
+
+    take("customers", check_customers(feeds["customer_feed"], old("customers")))
+    new, counts = load_categories(feeds["product_feed"], old("categories"))
+    tables["categories"] = staging.keep(new)
+    stats.append(counts)
+    categories = new if old("categories") is None else old("categories").unionByName(new)
+    take("products", check_products(feeds["product_feed"], categories, old("products")))
+    take("addresses", check_addresses(feeds["address_feed"], first("customers", "customer_id"), old("addresses")))
+    take("orders", check_orders(feeds["order_feed"], first("customers", "customer_id"), first("addresses", "address_id"),
+                                old("orders")))
+    take("order_details", check_order_details(feeds["order_line_feed"], first("orders", "order_id"),
+                                              first("products", "product_id"), old("order_details")))
+    return OperationalBatch(tables, rejected, reduce(DataFrame.unionByName, stats), staging)
