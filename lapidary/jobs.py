@@ -349,6 +349,30 @@ def nightly_refresh(spark: SparkSession, folder: str, store: str | None = None)
     return refresh(_feeds(spark, folder), _store(spark, "nightly", store))
 
 
+def retry_quarantined_rows(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load all new files, then the rows that were rejected for want of a parent once more."""
+    from lapidary.plans.pipeline import run_operational
+    from lapidary.plans.repair import retry_quarantined
+    kept = _store(spark, "retry", store)
+    run_operational(_feeds(spark, folder), kept)
+    return retry_quarantined(kept)
+
+
+def refresh_changed_facts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load all new files into the warehouse, then restate facts that they change."""
+    from lapidary.plans.pipeline import run_warehouse
+    from lapidary.plans.repair import refresh_facts
+    feeds, kept = _feeds(spark, folder), _store(spark, "refresh", store)
+    run_warehouse(feeds, kept)
+    return refresh_facts(feeds, kept)
+
+
+def rebuild_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Start both layers of a store again from nothing."""
+    from lapidary.plans.repair import rebuild_store as rebuild
+    return rebuild(_feeds(spark, folder), _store(spark, "rebuild", store))
+
+
 def feed_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     from lapidary.plans.exports import feed_csv_roundtrip as roundtrip
     from lapidary.session import new_work_dir

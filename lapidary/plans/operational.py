@@ -83,7 +83,7 @@ def _shape(df: DataFrame, table: str) -> DataFrame:
                       for f in OPERATIONAL[table].fields])
 
 
-def _first_loaded(existing: DataFrame | None, new: DataFrame | None, id_col: str) -> DataFrame:
+def first_loaded(existing: DataFrame | None, new: DataFrame | None, id_col: str) -> DataFrame:
     """The day from which on each id can be referred to; stored ids always can."""
     parts = [] if new is None else [new.select(id_col, "loaded_on")]
     if existing is not None:
@@ -206,7 +206,7 @@ def load_operational(feeds, existing: dict[str, DataFrame] | None = None) -> Ope
     staging, tables, rejected, stats = Staging(), {}, {}, []
 
     def first(table: str, id_col: str) -> DataFrame:
-        return _first_loaded(old(table), tables[table], id_col)
+        return first_loaded(old(table), tables[table], id_col)
 
     def take(table: str, checked: DataFrame) -> None:
         checked, feed = staging.keep(checked), TABLE_FEED[table]

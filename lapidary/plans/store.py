@@ -12,6 +12,9 @@ simply processes its days again under a new run id.  Append tables are the
 union of their committed runs; snapshot tables (rewritten whole, such as a
 type 2 dimension whose versions get closed) are their latest committed run.
 Nothing is ever overwritten in place.
+
+Dropping a layer works the same way: a mark in ``_progress`` hides every run
+before it, so the layer starts again empty and its days count as not loaded.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("committed_at", T.TimestampNTZType())])
 
 
+_DROPPED = "dropped "  # stands before the name of a layer in _progress
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,15 +50,28 @@ class TableStore:
                 return self.spark.createDataFrame([], PROGRESS_SCHEMA)
             raise
 
+    def _layer_progress(self, layer: str) -> DataFrame:
+        """Committed runs and days of a layer since it was last dropped."""
+        progress = self._progress()
+        dropped = progress.where(F.col("layer") == f"{_DROPPED}{layer}").agg(F.max("run")).first()[0]
+        rows = progress.where(F.col("layer") == layer)
+        return rows if dropped is None else rows.where(F.col("run") > dropped)
+
     def committed_runs(self, layer: str) -> list[str]:
-        rows = (self._progress().where(F.col("layer") == layer).select("run").distinct()
-                .collect())
-        return sorted(r[0] for r in rows)
+        return sorted(r[0] for r in self._layer_progress(layer).select("run").distinct().collect())
 
     def done_days(self, layer: str) -> DataFrame:
-        return (self._progress().where((F.col("layer") == layer) & F.col("day").isNotNull())
+        return (self._layer_progress(layer).where(F.col("day").isNotNull())
                 .select(F.col("day").alias("feed_date")).distinct())
 
+    def recreate(self, layer: str, tables: dict[str, T.StructType]) -> None:
+        """Drop everything in a layer and create the given tables, empty and typed."""
+        self.commit(f"{_DROPPED}{layer}", self.new_run_id())
+        run = self.new_run_id()
+        for table, schema in tables.items():
+            self.write(layer, table, run, self.spark.createDataFrame([], schema))
+        self.commit(layer, run)
+
     def new_run_id(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -96,6 +96,16 @@ OPERATIONAL: dict[str, T.StructType] = {
         ("price", MONEY), ("loaded_on", T.DateType())),
 }
 
+# Tables of the operational store that no dated feed fills.
+OTHER_OPERATIONAL: dict[str, T.StructType] = {
+    "liked_products": _schema(
+        ("customer_id", T.LongType()), ("product_id", T.LongType()),
+        ("liked_at", T.TimestampNTZType())),
+    "admins": _schema(
+        ("id", T.LongType()), ("name", T.StringType()), ("email", T.StringType()),
+        ("password", T.StringType()), ("created_at", T.TimestampNTZType())),
+}
+
 # Operational tables in load order.
 OPERATIONAL_ORDER = ["customers", "categories", "products", "addresses",
                      "orders", "order_details"]
