@@ -74,20 +74,6 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, fk: str | Sequence[st
     return child.where(cond).join(keys, fks, "left_anti")
 
 
-def conform_types(df: DataFrame, schema) -> DataFrame:
-    """Cast to the declared types; decimals round to cents, overflow fails (ANSI)."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def nonconforming(df: DataFrame, schema) -> DataFrame:
-    """Rows with a value that cannot be cast to its declared type."""
-    bad = F.lit(False)
-    for f in schema.fields:
-        bad = bad | (F.col(f.name).isNotNull()
-                     & F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").isNull())
-    return df.where(bad)
-
-
 def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Fill columns the input omits; a column present with NULLs stays as is."""
     missing = {c: v for c, v in defaults.items() if c not in df.columns}

@@ -7,12 +7,14 @@ empty unquoted field and the empty string as two double quotes; fields with
 commas, quotes or line breaks quoted, inner quotes doubled.
 
 Files are always read with the declared schema (never inferred) and in
-FAILFAST mode, so a malformed field stops the load instead of vanishing.
+FAILFAST mode, so a malformed field stops the load instead of vanishing.  Files
+that may hold values of the wrong type are read as text instead, and
+``converted`` turns each value into its declared type or NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,18 +47,34 @@ def to_csv_text(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_feed_csv(df: DataFrame, path: str) -> None:
-    """Write rows as feed files (one file per partition) into a new folder."""
-    (to_csv_text(df).write.mode("errorifexists")
+def write_feed_csv(df: DataFrame, path: str, *file_keys: str) -> None:
+    """Write rows as feed files into a new folder: one file per partition, or per value of ``file_keys``."""
+    rows = to_csv_text(df.repartition(*file_keys) if file_keys else df)
+    (rows.write.mode("errorifexists").partitionBy(*file_keys)
         .options(**_COMMON, emptyValue='""').csv(path))
 
 
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read feed files by column position with the declared types."""
-    positional = T.StructType([T.StructField(f"_c{i}", f.dataType, True)
-                               for i, f in enumerate(schema.fields)])
-    df = (spark.read.schema(positional)
+    return _read(spark, path, schema.names, [f.dataType for f in schema])
+
+
+def read_feed_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read feed files with every value as text, and ``file_date`` from the name of the file's folder."""
+    return _read(spark, path, schema.names, [T.StringType()] * len(schema), T.StructField("file_date", T.DateType()))
+
+
+def _read(spark: SparkSession, path: str, names: list[str], types: list[T.DataType], *folders: T.StructField) -> DataFrame:
+    positional = [T.StructField(f"_c{i}", kind, True) for i, kind in enumerate(types)]
+    df = (spark.read.schema(T.StructType([*positional, *folders]))
           .options(**_COMMON, multiLine="true", mode="FAILFAST", nullValue=_NULL_SENTINEL,
                    enforceSchema="true")
           .csv(path))
-    return df.toDF(*[f.name for f in schema.fields])
+    return df.toDF(*names, *(f.name for f in folders))
+
+
+def converted(text: Column, kind: T.DataType) -> Column:
+    """A value as its declared type, or NULL if it has no such value; decimals round half away from zero."""
+    if isinstance(kind, T.TimestampNTZType):
+        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast(kind)
+    return text.try_cast(kind)

@@ -30,10 +30,11 @@ def _rows(df: pd.DataFrame, day) -> list[dict]:
     return [r for r in df.to_dict("records") if r["feed_date"] == day]
 
 
-def simulate_operational(f: dict[str, pd.DataFrame]):
+def simulate_operational(f: dict[str, pd.DataFrame], late=lambda day: False):
+    """Days for which ``late`` holds load after all others."""
     days = sorted(set().union(*[set(f[t]["feed_date"]) for t in
                                 ["customer_feed", "address_feed", "product_feed", "order_feed",
-                                 "order_line_feed"]]))
+                                 "order_line_feed"]]), key=lambda day: (late(day), day))
     tables = {t: [] for t in ["customers", "categories", "products", "addresses", "orders",
                               "order_details"]}
     emails, cat_ids, prod_pairs = set(), {}, set()
