@@ -18,6 +18,7 @@ from lapidary.plans import maintenance as mt
 from lapidary.plans import models as md
 from lapidary.plans import quality as qa
 from lapidary.plans import reports as rp
+from lapidary.plans import service as sv
 from lapidary.plans import warehouse as wh
 from lapidary.plans.operational import load_operational
 from lapidary.sources.feeds import Feeds
@@ -161,6 +162,14 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rp.sales_rollup(_feeds(spark, folder))
 
 
+def discount_from_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    return sv.discount_from_list_price(_feeds(spark, folder))
+
+
+def delivery_time_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sv.delivery_time_by_country(_feeds(spark, folder))
+
+
 # ---- data quality ------------------------------------------------------------------
 
 def validate_feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,13 @@ import pytest
 
 from lapidary import jobs
 from lapidary.plans import (baskets, customers, history, maintenance, quality, reports,
-                            warehouse)
+                            service, warehouse)
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
 CASES = {
+    "discount_from_list_price": service.DISCOUNT_FROM_LIST_PRICE_SQL,
+    "delivery_time_by_country": service.DELIVERY_TIME_BY_COUNTRY_SQL,
     "orders_per_customer": reports.ORDERS_PER_CUSTOMER_SQL,
     "top_products": reports.TOP_PRODUCTS_SQL,
     "revenue_by_category_lines": reports.REVENUE_BY_CATEGORY_LINES_SQL,
