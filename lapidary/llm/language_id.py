@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 #: Bounds of what is learned from, for each language.
 TRAINING_DOCUMENTS = 60
 TRAINING_LETTERS = 30_000
+#: Every chosen document has an equal share of the letters, taken from so many places of its text.
+PIECES = 4
 SYMBOLS = 64
 LANE = 256
 _BLOCK_CHARS = 1 << 19
@@ -119,6 +121,15 @@ def letter_symbols(texts: list[str]) -> np.ndarray:
     return table
 
 
+def spread_sample(text: Column, size: Column) -> Column:
+    """A short text as it is; of a longer one ``size`` characters in pieces spread over all of it."""
+    piece = F.floor(size / PIECES).cast("int")
+    last = F.length(text) - piece
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)),
+                         lambda k: F.substring(text, F.floor(k * last / (PIECES - 1)).cast("int") + 1, piece))
+    return F.when(F.length(text) <= size, text).otherwise(F.array_join(pieces, " "))
+
+
 def learn_languages(texts: dict[str, list[str]], letters: int = TRAINING_LETTERS) -> Languages:
     """Automata from labelled texts, of which at most ``letters`` characters a language are used."""
     names = sorted(texts)
@@ -169,10 +180,12 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     # Ids are chosen first, by partial lists per language; only their texts are then read.
     chosen = (labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("h")).withColumn("r", F.expr(
         "row_number() OVER (PARTITION BY lang ORDER BY h, doc_id)")).where(F.col("r") <= TRAINING_DOCUMENTS))
-    ids = [row["doc_id"] for row in chosen.collect()]
+    chosen = [(row["doc_id"], row["lang"]) for row in chosen.collect()]
+    each = Counter(lang for _, lang in chosen)
+    sizes = docs.sparkSession.createDataFrame([(key, TRAINING_LETTERS // each[lang] - PIECES) for key, lang in chosen], "doc_id long, size int")
     texts: dict[str, list[str]] = {}
-    for row in labelled.where(F.col("doc_id").isin(ids)).select(
-            "doc_id", "lang", F.substring("text", 1, TRAINING_LETTERS).alias("text")).orderBy("doc_id").collect():
+    for row in labelled.join(F.broadcast(sizes), "doc_id").select(
+            "doc_id", "lang", spread_sample(F.col("text"), F.col("size")).alias("text")).orderBy("doc_id").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     model = docs.sparkSession.sparkContext.broadcast(learn_languages(texts) if texts else None)
 

@@ -22,6 +22,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 
 #: About this many documents are learned from, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
+#: At most so many segments with a secret, and as many without, train the model.
+TRAINING_SEGMENTS = 2000
 SEGMENT = 24
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -257,12 +260,13 @@ def learn_tags(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> TagModel
     """Train on a bounded sample; None if it has no match to learn from."""
     share = documents / max(documents, docs.count())
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = sorted(tuple(row) for row in _segments(sample).collect())
+    # In an order that has nothing to do with what they hold, so that each cut is a fair sample.
+    rows = sorted((tuple(row) for row in _segments(sample).collect()), key=lambda row: (crc32(row[1]), row))
     secret = [row for row in rows if any(row[2])]
     if not secret:
         return None
     clean = [row for row in rows if not any(row[2])]
-    rows = secret[:2000] + clean[::max(1, len(clean) // 2000)]
+    rows = secret[:TRAINING_SEGMENTS] + clean[:TRAINING_SEGMENTS]
     classes = np.array([np.frombuffer(row[1], "<i4").reshape(SEGMENT, 3) for row in rows])
     return train(classes, np.array([row[0] for row in rows]), np.array([np.frombuffer(row[2], np.int8) for row in rows]))
 
