@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from lapidary.llm import near_dedup, passage_dedup, ranges, suffix_dedup
+from lapidary.llm import exact_dedup, near_dedup, passage_dedup, ranges, suffix_dedup
 from lapidary.llm.exact_dedup import exact_duplicates
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -27,14 +27,14 @@ def found(frame, *columns):
     return {row["doc_id"]: tuple(row[c] for c in columns) for row in frame.collect()}
 
 
-@pytest.mark.parametrize("chunk_bytes", [64, 2048])
-def test_exact_duplicates_match_plain_grouping(copies, chunk_bytes):
+@pytest.mark.parametrize("chunk_bytes, hash_bits", [(64, 64), (64, 6), (2048, 64), (2048, 1)])
+def test_exact_duplicates_match_plain_grouping(copies, chunk_bytes, hash_bits):
     frame, texts = copies
     groups = defaultdict(list)
     for key, text in texts.items():
         groups[SPACES.sub("", text)].append((-len(text), key))
     expected = {key: (min(g)[1], len(g), min(g)[1] == key, sha(text.encode())) for text, g in groups.items() for _, key in g}
-    assert found(exact_duplicates(frame, chunk_bytes), "keep_id", "group_size", "kept", "text_sha256") == expected
+    assert found(exact_duplicates(frame, chunk_bytes, hash_bits), "keep_id", "group_size", "kept", "text_sha256") == expected
 
 
 def test_exact_duplicates_ignore_white_space_and_keep_the_longest(spark):
@@ -50,6 +50,15 @@ def test_one_of_several_identical_rows_stays(odd):
     assert exact_duplicates(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("share", [0, 0.04, 2])
+def test_large_groups_of_equal_texts_are_found_alike(spark, monkeypatch, share):
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUP", share)
+    frame = spark.range(90).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot text', concat('text ', id div 2)) AS text")
+    got = found(exact_duplicates(frame), "keep_id", "group_size")
+    assert len(got) == 90 and all(got[key] == (0, 30) for key in range(0, 90, 3))
+    assert got[1] == (1, 1) and got[4] == got[5] == (4, 2)
+
+
 @pytest.mark.parametrize("range_bytes", [3000, 1 << 20])
 def test_passages_stay_in_the_first_document_only(copies, range_bytes):
     frame, texts = copies
