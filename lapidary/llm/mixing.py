@@ -8,8 +8,10 @@ so nothing is repeated; where a level has too little text, all of it is taken.
 Each document is then drawn with its cell's probability, from a hash of its id,
 so a rerun draws the same documents.
 
-Topics are clusters of the documents' pooled word vectors. By default, targets
-flatten the marginals: a level's share is its share of words to the power 0.7.
+Topics are clusters of the documents' pooled word vectors. Spark adds up all
+vectors by region of their space, and the few thousand sums are clustered. By
+default, targets flatten the marginals: a level's share is its share of words to
+the power 0.7.
 
 Every source and language is a level of its own, however many there are. A
 small table of cells is fitted in this process, a larger one by grouped sums in
@@ -33,28 +35,69 @@ from lapidary.session import checkpoint_root, new_work_dir
 
 MARGINALS = ("source", "lang", "topic")
 TOPICS = 8
-#: Topics are fitted on about this many documents, chosen by a hash of their id.
-TOPIC_DOCUMENTS = 20_000
+#: Vectors are added up by the sides of this many planes on which they lie.
+PLANES = 12
 #: Up to this many cells are fitted in this process and broadcast.
 CELLS_HERE = 100_000
 FLATTENING = 0.7
 KEPT_SHARE = 0.8
+#: Vectors are summed as whole numbers of this size, so that the order of the rows changes no topic.
+_ONE = 1 << 20
+_NORMALS = np.random.default_rng(3).normal(size=(DIMENSIONS, PLANES))
 
 
-def fit_topics(vectors: np.ndarray, topics: int = TOPICS, rounds: int = 25, seed: int = 3) -> np.ndarray:
-    """Unit centres of clusters by cosine, of vectors around their common mean."""
-    vectors = vectors[np.linalg.norm(vectors, axis=1) > 0]
-    if not len(vectors):
+def _word_vectors_of(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(-1, 2 * DIMENSIONS)[:, :DIMENSIONS]
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def summed_directions(pooled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean vector of all documents with words, and their directions from it, summed by region."""
+    pooled = pooled.where("n_words > 0")
+    count, *totals = pooled.agg(F.count("*"), *(
+        F.sum((F.col("features")[k] * _ONE).cast("long")) for k in range(DIMENSIONS))).first()
+    if not count:
+        return np.zeros(DIMENSIONS), np.zeros((0, DIMENSIONS))
+    middle = np.array(totals, np.float64) / count / _ONE
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((1 << PLANES, DIMENSIONS), np.int64)
+        for batch in batches:
+            directions = _unit(_word_vectors_of(batch) - middle)
+            regions = (directions @ _NORMALS > 0) @ (1 << np.arange(PLANES))
+            for k, column in enumerate(np.rint(directions * _ONE).T):
+                sums[:, k] += np.bincount(regions, column, len(sums)).astype(np.int64)
+        filled = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(list(sums[filled]), pa.list_(pa.int64()))],
+                                         ["region", "sums"])
+
+    regions = (pooled.select("features").mapInArrow(add_up, "region long, sums array<long>").groupBy("region")
+               .agg(*(F.sum(F.col("sums")[k]) for k in range(DIMENSIONS))).orderBy("region").collect())
+    return middle, np.array([row[1:] for row in regions], np.float64).reshape(-1, DIMENSIONS) / _ONE
+
+
+def fit_topics(sums: np.ndarray, topics: int = TOPICS, rounds: int = 25) -> np.ndarray:
+    """Unit centres of clusters by cosine, from the summed directions of regions.
+
+    The first centre is the region with the largest sum; each further one has
+    the largest sum times its distance from the centres before it.
+    """
+    weights, directions = np.linalg.norm(sums, axis=1), _unit(sums)
+    if not weights.any():
         return np.eye(1, DIMENSIONS)
-    vectors = vectors - vectors.mean(0)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    centres = vectors[np.random.default_rng(seed).choice(len(vectors), min(topics, len(vectors)), False)]
+    centres, apart = np.zeros((0, DIMENSIONS)), np.ones(len(sums))
+    while len(centres) < topics and (weights * apart).max() > 1e-9:
+        centres = np.vstack([centres, directions[(weights * apart).argmax()]])
+        apart = np.minimum(apart, np.maximum(0, 1 - directions @ centres[-1]))
     for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(1)
+        nearest = (directions @ centres.T).argmax(1)
         for k in range(len(centres)):
-            if (nearest == k).any():
-                mean = vectors[nearest == k].mean(0)
-                centres[k] = mean / max(np.linalg.norm(mean), 1e-9)
+            total = sums[nearest == k].sum(0)
+            if total.any():
+                centres[k] = total / np.linalg.norm(total)
     return centres
 
 
@@ -186,15 +229,12 @@ def mix_documents(docs: DataFrame, targets: Targets | None = None,
     """
     checkpoint_root(docs.sparkSession)
     pooled = pooled_documents(docs, word_vectors(docs), ("source", "lang")).checkpoint()
-    share = TOPIC_DOCUMENTS / max(TOPIC_DOCUMENTS, pooled.count())
-    sample = pooled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy("doc_id")
-    features = np.array(sample.toPandas()["features"].tolist(), np.float64).reshape(-1, 2 * DIMENSIONS)[:, :DIMENSIONS]
-    middle, centres = features.mean(0) if len(features) else np.zeros(DIMENSIONS), fit_topics(features)
+    middle, sums = summed_directions(pooled)
+    centres = fit_topics(sums)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column("features").flatten().to_numpy().reshape(-1, 2 * DIMENSIONS)[:, :DIMENSIONS]
-            topics = ((own - middle) @ centres.T).argmax(1)
+            topics = ((_word_vectors_of(batch) - middle) @ centres.T).argmax(1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in ("doc_id", "source", "lang", "n_words")] + [pa.array(topics).cast(pa.string())],
                 ["doc_id", "source", "lang", "n_words", "topic"])

@@ -46,6 +46,24 @@ def test_raking_meets_all_marginals():
         assert np.allclose(np.bincount(level, expected), target, rtol=1e-3)
 
 
+def test_topics_are_fitted_on_all_documents(spark):
+    """A few documents among many, on words of their own, still get topics of their own."""
+    themes = [[f"{theme}{k}" for k in range(30)] for theme in ("ring", "boat", "leaf")]
+    rng = np.random.default_rng(4)
+    rows = [(k, " ".join(rng.choice(themes[theme], 60)), theme) for k in range(3000)
+            for theme in [0 if k % 100 else 1 + k // 100 % 2]]
+    docs = spark.createDataFrame([(k, text, "xx", str(theme)) for k, text, theme in rows],
+                                 "doc_id long, text string, lang string, source string")
+    found = defaultdict(set)
+    for parts in (3, 7):  # the same topics, however the rows are spread
+        mixed = mixing.mix_documents(docs.repartition(parts)).collect()
+        for row in mixed:
+            found[row["source"]].add(row["topic"])
+        topics = {row["doc_id"]: row["topic"] for row in mixed}
+        assert topics == found.setdefault("topics", topics)
+    assert not found["0"] & found["1"] and not found["0"] & found["2"] and not found["1"] & found["2"]
+
+
 def test_mixture_follows_given_targets(spark):
     rows = [(k, f"word{k} and some more words {k % 7}", "a" if k % 10 else "b") for k in range(20_000)]
     docs = spark.createDataFrame([(k, t, "xx", s) for k, t, s in rows], "doc_id long, text string, lang string, source string")
