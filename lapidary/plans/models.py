@@ -18,12 +18,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
-
-from lapidary.plans.baskets import co_occurrence
 from pyspark.sql import functions as F
 
 from lapidary.functions.exprs import is_cancelled, is_cancelled_or_returned, line_amount
+from lapidary.operators.ranking import count_smaller
 from lapidary.operators.snapshot import distinct_lines, latest_rows
+from lapidary.plans.baskets import co_occurrence
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,8 @@ def customer_segments(feeds, k: int = 5, seed: int = 11) -> DataFrame:
 
 
 def _propensity_features(feeds, as_of: dt.datetime) -> DataFrame:
-    rfm = _rfm(feeds, as_of)
+    """Each customer's orders and likes before ``as_of``, with the statuses known by then."""
+    rfm = _rfm(feeds.cut((as_of - dt.timedelta(days=1)).date()), as_of)
     likes = (feeds["product_likes"].where(F.col("liked_at") < F.lit(as_of).cast("timestamp_ntz"))
              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("likes")))
     return (rfm.join(likes, "customer_id", "left")
@@ -125,8 +126,10 @@ def _propensity_features(feeds, as_of: dt.datetime) -> DataFrame:
 def repurchase_propensity(feeds, horizon_days: int = 90) -> DataFrame:
     """P(customer orders again within ``horizon_days``), scored at the last order day.
 
-    Trained on the state ``horizon_days`` earlier, labelled by whether each
-    customer ordered in the following ``horizon_days``.
+    Trained on the state as it was known ``horizon_days`` earlier, labelled by
+    whether each customer ordered in the following ``horizon_days``.  A fifth of
+    the customers, chosen by a hash of their id, is left out of training and
+    measures the model.
     """
     orders = latest_rows(feeds["order_feed"], "order_id").where(
         F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
@@ -137,11 +140,12 @@ def repurchase_propensity(feeds, horizon_days: int = 90) -> DataFrame:
                           & (F.col("created_at") < F.lit(score_at).cast("timestamp_ntz")))
              .select("customer_id").distinct().withColumn("label", F.lit(1.0)))
     train = (_propensity_features(feeds, train_at).join(later, "customer_id", "left")
-             .fillna({"label": 0.0}))
+             .fillna({"label": 0.0})
+             .withColumn("held_out", F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0))
     assembler = VectorAssembler(inputCols=["lr", "lf", "lm", "likes"], outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50)]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(train))
-    log.info("repurchase_propensity: training AUC = %.4f", auc)
+    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50)]).fit(train.where("NOT held_out"))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(train.where("held_out")))
+    log.info("repurchase_propensity: AUC on held-out customers = %.4f", auc)
     scored = model.transform(_propensity_features(feeds, score_at))
     return scored.select("customer_id", "recency_days", "frequency",
                          F.col("monetary").cast("decimal(38,2)").alias("monetary"),
@@ -195,15 +199,18 @@ def _split_last_like(likes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return held, rest
 
 
-def _recommend(train: DataFrame, users: DataFrame, alpha: float, k: int,
-               neighbours: int = 50) -> DataFrame:
-    """Top ``k`` unliked products per user: popularity plus ``alpha`` x item similarity."""
+def _recommend(train: DataFrame, users: DataFrame, alpha: float, k: int) -> DataFrame:
+    """Top ``k`` unliked products per user: popularity plus ``alpha`` x item similarity.
+
+    A product's similarity to a user is the sum of its cosines with every
+    product the user liked, however seldom the two were liked together.
+    """
     pairs = train.select("customer_id", "product_id").distinct()
     pop = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("_likers"))
     top = pop.agg(F.max("_likers")).first()[0] or 1
-    # One row per liked product: the ranking window is catalogue-sized.
-    pop_rank = pop.withColumn("_prank", F.row_number().over(
-        Window.partitionBy(F.lit(0)).orderBy(F.desc("_likers"), F.asc("product_id"))))
+    pop_rank = count_smaller(
+        pop.withColumn("_place", F.struct((-F.col("_likers")).alias("n"), "product_id")), "_place", "_better"
+    ).select("product_id", "_likers", (F.col("_better") + 1).alias("_prank"))
     liked = pairs.join(users, "customer_id", "left_semi")
     n_liked = liked.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_nl"))
     # Enough popular candidates to survive removing what the user already liked.
@@ -215,14 +222,12 @@ def _recommend(train: DataFrame, users: DataFrame, alpha: float, k: int,
                        (F.col("_likers") / F.lit(float(top))).alias("_score")))
     cands = popular
     if alpha > 0:
-        sim = co_occurrence(pairs, "customer_id", "product_id", 2)
+        sim = co_occurrence(pairs, "customer_id", "product_id", 1)
         sim = sim.select("item_a", "item_b", (F.col("together") / F.sqrt(
             F.col("count_a") * F.col("count_b"))).alias("_cos"))
         both = (sim.select(F.col("item_a").alias("src"), F.col("item_b").alias("product_id"), "_cos")
                 .unionByName(sim.select(F.col("item_b").alias("src"),
                                         F.col("item_a").alias("product_id"), "_cos")))
-        wn = Window.partitionBy("src").orderBy(F.desc("_cos"), F.asc("product_id"))
-        both = both.withColumn("_nr", F.row_number().over(wn)).where(F.col("_nr") <= neighbours)
         cf = (liked.select("customer_id", F.col("product_id").alias("src")).join(both, "src")
               .groupBy("customer_id", "product_id").agg(F.sum("_cos").alias("_cf")))
         base = pop.select("product_id", (F.col("_likers") / F.lit(float(top))).alias("_p"))
