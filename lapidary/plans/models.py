@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapidary.functions.exprs import is_cancelled, is_cancelled_or_returned, line_amount
+from lapidary.functions.joins import broadcast_if_small
 from lapidary.operators.ranking import count_smaller
 from lapidary.operators.snapshot import distinct_lines, latest_rows
 from lapidary.plans.baskets import co_occurrence
+from lapidary.session import written
 
 log = logging.getLogger(__name__)
 
 WALK_IN_CUSTOMER = 1  # the shop's shared counter account
+HUB_NEIGHBOURS = 1000  # a product liked together with more others than this is a hub
 
 
 def _order_features(feeds) -> DataFrame:
@@ -199,42 +202,72 @@ def _split_last_like(likes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return held, rest
 
 
-def _recommend(train: DataFrame, users: DataFrame, alpha: float, k: int) -> DataFrame:
+def _neighbours(train: DataFrame) -> DataFrame:
+    """The cosine of every two products liked together, from the side of each (``src``)."""
+    sim = co_occurrence(train.select("customer_id", "product_id").distinct(), "customer_id", "product_id", 1)
+    cosine = (F.col("together") / F.sqrt(F.col("count_a") * F.col("count_b"))).alias("_cos")
+    sides = [sim.select(F.col(a).alias("src"), F.col(b).alias("product_id"), cosine)
+             for a, b in (("item_a", "item_b"), ("item_b", "item_a"))]
+    return written(sides[0].unionByName(sides[1]), "neighbours")
+
+
+def _by_similarity(liked: DataFrame, want: DataFrame, near: DataFrame, base: DataFrame, alpha: float,
+                   most: int) -> DataFrame:
+    """Scores of all products that can be among a user's best by similarity to what the user liked.
+
+    Very popular products (hubs) have very many neighbours and very many likers,
+    so their neighbours are not listed per user.  Users who like the same hubs
+    share one ranked list of the hubs' neighbours, and each takes only its top.
+    Neighbours of a user's other products get the hubs' cosines added.
+    """
+    hubs = broadcast_if_small(near.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
+                              .where(F.col("_n") > HUB_NEIGHBOURS).select("src"))
+    sources = liked.withColumnRenamed("product_id", "src")
+    hubs_of = written(sources.join(hubs, "src", "left_semi").groupBy("customer_id")
+                      .agg(F.array_sort(F.collect_set("src")).alias("_hubs")), "hubs")
+    shared = written(hubs_of.select("_hubs").distinct().select("_hubs", F.explode("_hubs").alias("src"))
+                     .join(near, "src").groupBy("_hubs", "product_id").agg(F.sum("_cos").alias("_hub_cos")), "shared")
+    score = F.col("_p") + F.lit(alpha) * F.col("_hub_cos")
+    w = Window.partitionBy("_hubs").orderBy(F.desc("_score"), F.asc("product_id"))
+    top = (shared.join(base, "product_id").select("_hubs", "product_id", score.alias("_score"))
+           .withColumn("_prank", F.row_number().over(w)).where(F.col("_prank") <= most))
+    from_hubs = want.join(hubs_of, "customer_id").join(broadcast_if_small(top), ["_hubs", "_prank"])
+    others = (sources.join(hubs, "src", "left_anti").join(near, "src")
+              .groupBy("customer_id", "product_id").agg(F.sum("_cos").alias("_cf"))
+              .join(hubs_of, "customer_id", "left")
+              .join(broadcast_if_small(shared), ["_hubs", "product_id"], "left").join(base, "product_id"))
+    cosines = F.col("_cf") + F.coalesce("_hub_cos", F.lit(0.0))
+    return (from_hubs.select("customer_id", "product_id", "_score")
+            .unionByName(others.select("customer_id", "product_id", (F.col("_p") + F.lit(alpha) * cosines).alias("_score"))))
+
+
+def _recommend(train: DataFrame, users: DataFrame, alpha: float, k: int, near: DataFrame | None = None) -> DataFrame:
     """Top ``k`` unliked products per user: popularity plus ``alpha`` x item similarity.
 
     A product's similarity to a user is the sum of its cosines with every
     product the user liked, however seldom the two were liked together.
+    ``near`` holds the cosines of ``train``, if they are known already.
     """
     pairs = train.select("customer_id", "product_id").distinct()
-    pop = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("_likers"))
+    pop = written(pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("_likers")), "likers")
     top = pop.agg(F.max("_likers")).first()[0] or 1
-    pop_rank = count_smaller(
-        pop.withColumn("_place", F.struct((-F.col("_likers")).alias("n"), "product_id")), "_place", "_better"
-    ).select("product_id", "_likers", (F.col("_better") + 1).alias("_prank"))
-    liked = pairs.join(users, "customer_id", "left_semi")
+    base = broadcast_if_small(pop.select("product_id", (F.col("_likers") / F.lit(float(top))).alias("_p")))
+    liked = written(pairs.join(users, "customer_id", "left_semi"), "liked")
     n_liked = liked.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_nl"))
-    # Enough popular candidates to survive removing what the user already liked.
+    # Enough candidates to survive removing what the user already liked.
+    most = k + (n_liked.agg(F.max("_nl")).first()[0] or 0)
     want = users.join(n_liked, "customer_id", "left").select(
         "customer_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_nl", F.lit(0))))
         .alias("_prank"))
-    popular = (want.join(pop_rank, "_prank")
-               .select("customer_id", "product_id",
-                       (F.col("_likers") / F.lit(float(top))).alias("_score")))
-    cands = popular
+    pop_rank = count_smaller(
+        pop.withColumn("_place", F.struct((-F.col("_likers")).alias("n"), "product_id")), "_place", "_better"
+    ).select("product_id", "_likers", (F.col("_better") + 1).alias("_prank")).where(F.col("_prank") <= most)
+    cands = (want.join(broadcast_if_small(pop_rank), "_prank")
+             .select("customer_id", "product_id",
+                     (F.col("_likers") / F.lit(float(top))).alias("_score")))
     if alpha > 0:
-        sim = co_occurrence(pairs, "customer_id", "product_id", 1)
-        sim = sim.select("item_a", "item_b", (F.col("together") / F.sqrt(
-            F.col("count_a") * F.col("count_b"))).alias("_cos"))
-        both = (sim.select(F.col("item_a").alias("src"), F.col("item_b").alias("product_id"), "_cos")
-                .unionByName(sim.select(F.col("item_b").alias("src"),
-                                        F.col("item_a").alias("product_id"), "_cos")))
-        cf = (liked.select("customer_id", F.col("product_id").alias("src")).join(both, "src")
-              .groupBy("customer_id", "product_id").agg(F.sum("_cos").alias("_cf")))
-        base = pop.select("product_id", (F.col("_likers") / F.lit(float(top))).alias("_p"))
-        cf = cf.join(base, "product_id", "left").select(
-            "customer_id", "product_id",
-            (F.coalesce("_p", F.lit(0.0)) + F.lit(alpha) * F.col("_cf")).alias("_score"))
-        cands = cands.unionByName(cf)
+        near = _neighbours(train) if near is None else near
+        cands = cands.unionByName(_by_similarity(liked, want, near, base, alpha, most))
     cands = (cands.groupBy("customer_id", "product_id").agg(F.max("_score").alias("_score"))
              .join(liked, ["customer_id", "product_id"], "left_anti"))
     w = Window.partitionBy("customer_id").orderBy(F.desc("_score"), F.asc("product_id"))
@@ -258,18 +291,18 @@ def product_recommendations(feeds, k: int = 10, alphas=(0.0, 0.5, 2.0)) -> DataF
     chosen model does at least as well as the baseline there.
     """
     likes = feeds["product_likes"].select("customer_id", "product_id", "liked_at").distinct()
-    held, train = _split_last_like(likes)
-    train = train.persist()
+    held, train = (written(part, "likes") for part in _split_last_like(likes))
     val_held, val_train = _split_last_like(train)
-    val_users = val_held.select("customer_id").distinct()
+    val_held, val_train = written(val_held, "held"), written(val_train, "train")
+    val_users, val_near = val_held.select("customer_id").distinct(), _neighbours(val_train)
     best, best_rate = 0.0, -1.0
     for a in alphas:
-        rate = _hit_rate(_recommend(val_train, val_users, a, k), val_held)
+        rate = _hit_rate(_recommend(val_train, val_users, a, k, val_near), val_held)
         log.info("product_recommendations: validation hit rate alpha=%s: %.4f", a, rate)
         if rate > best_rate + 1e-12:
             best, best_rate = a, rate
     users = held.select("customer_id").distinct()
-    recs = _recommend(train, users, best, k).persist()
+    recs = written(_recommend(train, users, best, k), "recommendations")
     log.info("product_recommendations: alpha=%s hit rate %.4f, baseline %.4f", best,
              _hit_rate(recs, held), _hit_rate(_recommend(train, users, 0.0, k), held))
     return recs

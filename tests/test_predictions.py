@@ -91,3 +91,23 @@ def test_products_liked_together_once_are_recommended(spark):
 
     assert best(0.0, 3) == [99, 10, 11]
     assert best(5.0, 61) == [*range(10, 70), 99]
+
+
+def test_recommendations_with_very_popular_products(spark, monkeypatch):
+    """Neighbours of very popular products are ranked once for all their likers, with the same result as per user."""
+    monkeypatch.setattr(models, "HUB_NEIGHBOURS", 12)
+    likes = {(c, p) for c in range(40) for p in (c * c % 23, c * 7 % 19, c * 5 % 31, *([50] if c % 2 else []), *([51] if c % 3 else []))}
+    train = spark.createDataFrame([(c, p, noon(0)) for c, p in likes], FEEDS["product_likes"])
+    likers = {p: {c for c, q in likes if q == p} for _, p in likes}
+    most = max(map(len, likers.values()))
+
+    def score(customer: int, product: int) -> float:
+        cosines = (len(likers[p] & likers[product]) / (len(likers[p]) * len(likers[product])) ** 0.5
+                   for p in likers if customer in likers[p])
+        return len(likers[product]) / most + 2 * sum(cosines)
+
+    expected = {(c, p): round(score(c, p), 9) for c in range(40) for p in likers if c not in likers[p]}
+    rows = models._recommend(train, train.select("customer_id").distinct(), 2.0, 5).collect()
+    found = {(row["customer_id"], row["rank"]): expected[row["customer_id"], row["product_id"]] for row in rows}
+    assert found == {(c, n + 1): s for c in range(40)
+                     for n, s in enumerate(sorted((s for (d, _), s in expected.items() if d == c), reverse=True)[:5])}
