@@ -15,9 +15,18 @@ from lapidary.sources.csv import read_feed_csv, write_feed_csv
 ROWS_PER_FILE = 5_000_000
 
 
+def differing_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows that one side holds more often, with how often more ``a`` holds them (``_more``).
+
+    Both sides are shuffled once, whichever side has the surplus.
+    """
+    both = a.withColumn("_n", F.lit(1)).union(b.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("_n").alias("_more")).where("_more <> 0")
+
+
 def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when both hold the same rows the same number of times (NULLs included)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return differing_rows(a, b).isEmpty()
 
 
 def feed_csv_roundtrip(feeds, scratch: str) -> DataFrame:
