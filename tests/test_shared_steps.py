@@ -32,3 +32,12 @@ def test_a_small_batch_leaves_one_file_per_table(spark, tmp_path, job, table):
     found = job(spark, f"{tmp_path}/order_feed", f"{tmp_path}/order_line_feed", f"{tmp_path}/job")
     assert found.count() == (200 if table == "accepted" else 10)
     assert len(glob.glob(f"{tmp_path}/job/stream/{table}/run=*/*.parquet")) == 1
+
+
+def test_a_window_counts_each_day_until_it_leaves(spark):
+    day = lambda n: DAY + dt.timedelta(days=n)
+    daily = spark.createDataFrame([(day(0), 1, 5), (day(3), 1, 2), (day(1), 2, 6), (day(2), 2, -6)], jobs.DAILY_UNITS)
+    found = jobs.top_products_by_window(daily, day(0), day(9))
+    assert "explode(sequence" not in found._jdf.queryExecution().analyzed().toString(), "no copy of a row per window before the sums"
+    want = [(day(n), 1, 5 if n < 3 else 7 if n < 7 else 2) for n in range(10)] + [(day(1), 2, 6)]
+    assert sorted(tuple(r)[:3] for r in found.collect()) == sorted(want)
