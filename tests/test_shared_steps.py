@@ -41,3 +41,25 @@ def test_a_window_counts_each_day_until_it_leaves(spark):
     assert "explode(sequence" not in found._jdf.queryExecution().analyzed().toString(), "no copy of a row per window before the sums"
     want = [(day(n), 1, 5 if n < 3 else 7 if n < 7 else 2) for n in range(10)] + [(day(1), 2, 6)]
     assert sorted(tuple(r)[:3] for r in found.collect()) == sorted(want)
+
+
+def _stored(spark, path, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(str(path))
+    return spark.read.schema(schema).parquet(str(path))
+
+
+@pytest.mark.parametrize("merge, schema, stored", [
+    (jobs.merge_order_state, jobs.ORDER_STATE, (1, 1, None, Decimal(5), "Pending", "Card", None, "Pending", DAY, DAY, 0))])
+def test_a_batch_meets_the_stored_orders_in_one_shuffle(spark, tmp_path, merge, schema, stored):
+    state = _stored(spark, tmp_path / "state", [stored], schema)
+    later = DAY + dt.timedelta(days=1)
+    rows = _stored(spark, tmp_path / "rows", [(1, day, 1, None, Decimal(5), status, "Card", None) for day, status in (
+        (DAY, "Returned"), (later, "Cancelled"))], FEEDS["order_feed"])
+    merged = merge(state, rows)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("state]") == 1, "the stored table is read once"
+    row = merged.first().asDict(recursive=True)
+    if schema is jobs.ORDER_STATE:
+        assert (row["order_status"], row["first_status"], row["status_changes"]) == ("Cancelled", "Pending", 1)
+    else:
+        assert row["alerted"] and row["alert"]["alert_date"] == later and row["alert"]["previous_status"] == "Pending"
