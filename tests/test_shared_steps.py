@@ -49,7 +49,8 @@ def _stored(spark, path, rows, schema):
 
 
 @pytest.mark.parametrize("merge, schema, stored", [
-    (jobs.merge_order_state, jobs.ORDER_STATE, (1, 1, None, Decimal(5), "Pending", "Card", None, "Pending", DAY, DAY, 0))])
+    (jobs.merge_order_state, jobs.ORDER_STATE, (1, 1, None, Decimal(5), "Pending", "Card", None, "Pending", DAY, DAY, 0)),
+    (jobs.alerts_for_batch, jobs.ALERT_STATE, (1, DAY, "Pending", True, False))])
 def test_a_batch_meets_the_stored_orders_in_one_shuffle(spark, tmp_path, merge, schema, stored):
     state = _stored(spark, tmp_path / "state", [stored], schema)
     later = DAY + dt.timedelta(days=1)
