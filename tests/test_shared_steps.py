@@ -64,3 +64,18 @@ def test_a_batch_meets_the_stored_orders_in_one_shuffle(spark, tmp_path, merge,
         assert (row["order_status"], row["first_status"], row["status_changes"]) == ("Cancelled", "Pending", 1)
     else:
         assert row["alerted"] and row["alert"]["alert_date"] == later and row["alert"]["previous_status"] == "Pending"
+
+
+def test_customer_versions_are_stored_once(spark, tmp_path):
+    for n in range(2):
+        day = DAY + dt.timedelta(days=n)
+        customers = [(c, day, f"Name {n if c == 1 else 0}", f"{c}@example.com", "x", None, None) for c in (1, 2)]
+        for name, rows in (("customer_feed", customers), ("address_feed", [(1, day, 1, "Street 1", "City", "State", "Land", True)])):
+            names = ["customer_id", "feed_date", "full_name", "email", "password", "phone", "created_at"] if name == "customer_feed" else [
+                "address_id", "feed_date", "customer_id", "address_line1", "city", "state", "country", "is_default"]
+            values = [dict(zip(names, row)) for row in rows]
+            (spark.createDataFrame([tuple(v.get(f.name) for f in FEEDS[name]) for v in values], FEEDS[name])
+             .coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}"))
+    found = jobs.customer_versions(spark, f"{tmp_path}/customer_feed", f"{tmp_path}/address_feed", f"{tmp_path}/job")
+    assert found.count() == 3
+    assert spark.read.parquet(f"{tmp_path}/job/stream/dim_customer").count() == 3
