@@ -98,7 +98,7 @@ def refresh_facts(feeds, store: TableStore) -> DataFrame:
     named = broadcast_if_small(named)
     orders = latest_rows(feeds["order_feed"].join(named, "order_id", "left_semi"), "order_id")
     lines = feeds["order_line_feed"].join(named, "order_id", "left_semi")
-    totals = line_totals(orders.withColumn("load_day", F.lit("9999-12-31").cast("date")), lines)
+    totals = line_totals(orders.select("order_id", "order_status", F.lit("9999-12-31").cast("date").alias("load_day")), lines)
     now = totals.withColumn("shipping_status", shipping_status())
 
     stored = read_warehouse(store)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from lapidary import jobs
+from lapidary.plans.warehouse import address_as_of, fact_sales
+from lapidary.schemas import FEEDS
 from tests.conftest import data_dir
 
 LAZY_JOBS = [
@@ -53,3 +57,31 @@ def test_masked_export_never_reads_passwords(spark):
 def test_sample_limits_each_month_before_the_shuffle(spark):
     plan = _plan(jobs.sampled_order_audit(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables that are too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_facts_shuffle_each_feed_once(spark, large_tables):
+    orders = spark.createDataFrame([], "order_id long, load_day date, customer_key long, time_key long, address_id long")
+    lines, addresses = (spark.createDataFrame([], FEEDS[name]) for name in ("order_line_feed", "address_feed"))
+    for facts in (fact_sales(orders, lines), address_as_of(orders, addresses)):
+        assert _plan(facts).count("Exchange hashpartitioning") == 2
+
+
+def test_an_order_takes_the_address_of_its_load_day(spark):
+    days = {n: dt.date(2024, 1, n) for n in range(1, 9)}
+    rows = [(7, days[2], "Oslo"), (7, days[5], "Bergen"), (7, days[5], "Bergen"), (8, days[4], None)]
+    addresses = spark.createDataFrame(rows, "address_id long, feed_date date, city string")
+    orders = spark.createDataFrame([(n, days[n], 7) for n in range(1, 8)] + [(8, days[8], 8), (9, days[8], None)],
+                                   "order_id long, load_day date, address_id long")
+    found = address_as_of(orders, addresses, ("city",)).select("order_id", "city").collect()
+    assert sorted(map(tuple, found), key=lambda row: row[0]) == [
+        (1, None), (2, "Oslo"), (3, "Oslo"), (4, "Oslo"), (5, "Bergen"), (6, "Bergen"), (7, "Bergen"), (8, None), (9, None)]
