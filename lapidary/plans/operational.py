@@ -19,9 +19,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapidary.functions.joins import broadcast_if_small
 from lapidary.functions.keys import dense_key, max_key
 from lapidary.operators.incremental import (first_day_inserts, flag_first_day_inserts,
                                             rejected_duplicate_files)
@@ -92,15 +93,18 @@ def first_loaded(existing: DataFrame | None, new: DataFrame | None, id_col: str)
         F.min("loaded_on").alias("first_day"))
 
 
-def _with_reasons(df: DataFrame, feed: str, extra=()) -> DataFrame:
-    return df.withColumn("_reasons", reasons_array(*missing_reasons(REQUIRED[feed]), *extra))
+def _reasons(feed: str, *extra: Column) -> Column:
+    return reasons_array(*missing_reasons(REQUIRED[feed]), *extra)
 
 
-def _judged(checked: DataFrame, key: list[str], existing: DataFrame | None) -> DataFrame:
-    """Feed rows with their reasons, flagged as rejected or to be inserted."""
-    checked = checked.withColumn("_rejected", F.size("_reasons") > 0)
-    return flag_first_day_inserts(checked.withColumn("_ok", ~F.col("_rejected")), key, "_ok",
-                                  None if existing is None else existing.select(*key))
+def _judged(rows: DataFrame, reasons: Column, key: list[str], existing: DataFrame | None) -> DataFrame:
+    """Feed rows with their reasons, flagged as rejected or to be inserted.
+
+    The reasons are spelled out last, so that no shuffle carries them.
+    """
+    flagged = flag_first_day_inserts(rows.withColumn("_ok", F.size(reasons) == 0), key, "_ok",
+                                     None if existing is None else existing.select(*key))
+    return flagged.withColumn("_rejected", ~F.col("_ok")).withColumn("_reasons", reasons)
 
 
 def rejected_rows(checked: DataFrame, feed: str) -> DataFrame:
@@ -126,14 +130,13 @@ def _stats(checked: DataFrame, table: str) -> DataFrame:
 
 def check_customers(feed: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Customers with an unseen exact email; a file repeating a new email is rejected whole."""
-    checked = _with_reasons(feed, "customer_feed")
+    reasons = _reasons("customer_feed")
     known = existing.select("email") if existing is not None else None
-    bad_files = rejected_duplicate_files(checked.where(F.size("_reasons") == 0), ["email"], known)
-    checked = checked.join(F.broadcast(bad_files.withColumn("_bad_file", F.lit(True))), "feed_date", "left")
-    whole_file = F.col("_bad_file").isNotNull() & (F.size("_reasons") == 0)
-    checked = checked.withColumn("_reasons", F.when(whole_file, F.array(F.lit("repeated new email in file")))
-                                 .otherwise(F.col("_reasons")))
-    return _judged(checked, ["email"], existing).withColumn("name", F.col("full_name"))
+    bad_files = rejected_duplicate_files(feed.where(F.size(reasons) == 0), ["email"], known)
+    checked = feed.join(F.broadcast(bad_files.withColumn("_bad_file", F.lit(True))), "feed_date", "left")
+    whole_file = F.col("_bad_file").isNotNull() & (F.size(reasons) == 0)
+    reasons = F.when(whole_file, F.array(F.lit("repeated new email in file"))).otherwise(reasons)
+    return _judged(checked, reasons, ["email"], existing).withColumn("name", F.col("full_name"))
 
 
 def load_categories(product_feed: DataFrame, existing: DataFrame | None):
@@ -160,7 +163,7 @@ def load_categories(product_feed: DataFrame, existing: DataFrame | None):
 
 def check_products(feed: DataFrame, categories: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Products with an unseen exact (name, category); category resolved to its id."""
-    checked = _judged(_with_reasons(feed, "product_feed"), ["name", "category_name"], existing)
+    checked = _judged(feed, _reasons("product_feed"), ["name", "category_name"], existing)
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     return checked.join(cats, "category_name", "left")
 
@@ -169,7 +172,7 @@ def check_addresses(feed: DataFrame, customers_first: DataFrame, existing: DataF
     """Addresses of known customers with an unseen (customer_id, address_line1)."""
     j = reference_loaded(feed, "customer_id", customers_first, "customer_id")
     reasons = [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id"))]
-    return _judged(_with_reasons(j, "address_feed", reasons), ["customer_id", "address_line1"], existing)
+    return _judged(j, _reasons("address_feed", *reasons), ["customer_id", "address_line1"], existing)
 
 
 def check_orders(feed: DataFrame, customers_first: DataFrame, addresses_first: DataFrame,
@@ -179,7 +182,7 @@ def check_orders(feed: DataFrame, customers_first: DataFrame, addresses_first: D
     j = reference_loaded(j, "address_id", addresses_first, "address_id")
     reasons = [F.when(~F.col("customer_id_ok"), F.lit("unknown customer_id")),
                F.when(~F.col("address_id_ok"), F.lit("unknown address_id"))]
-    return _judged(_with_reasons(j, "order_feed", reasons), ["customer_id", "created_at"], existing)
+    return _judged(j, _reasons("order_feed", *reasons), ["customer_id", "created_at"], existing)
 
 
 def check_order_details(feed: DataFrame, orders_first: DataFrame, products_first: DataFrame,
@@ -187,11 +190,11 @@ def check_order_details(feed: DataFrame, orders_first: DataFrame, products_first
     """Lines of loaded orders and products with an unseen (order_id, product_id)."""
     # Orders last: the search for repeated lines then reuses their partitioning,
     # and no task holds all lines of the best-selling product.
-    j = reference_loaded(feed, "product_id", products_first, "product_id")
+    j = reference_loaded(feed, "product_id", broadcast_if_small(products_first), "product_id")
     j = reference_loaded(j, "order_id", orders_first, "order_id")
     reasons = [F.when(~F.col("order_id_ok"), F.lit("unknown order_id")),
                F.when(~F.col("product_id_ok"), F.lit("unknown product_id"))]
-    return _judged(_with_reasons(j, "order_line_feed", reasons), ["order_id", "product_id"], existing)
+    return _judged(j, _reasons("order_line_feed", *reasons), ["order_id", "product_id"], existing)
 
 
 def load_operational(feeds, existing: dict[str, DataFrame] | None = None) -> OperationalBatch:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from lapidary import jobs
+from lapidary.plans.operational import check_order_details
 from lapidary.plans.warehouse import address_as_of, fact_sales
 from lapidary.schemas import FEEDS
 from tests.conftest import data_dir
@@ -85,3 +86,9 @@ def test_an_order_takes_the_address_of_its_load_day(spark):
     found = address_as_of(orders, addresses, ("city",)).select("order_id", "city").collect()
     assert sorted(map(tuple, found), key=lambda row: row[0]) == [
         (1, None), (2, "Oslo"), (3, "Oslo"), (4, "Oslo"), (5, "Bergen"), (6, "Bergen"), (7, "Bergen"), (8, None), (9, None)]
+
+
+def test_lines_are_not_shuffled_to_find_their_products(spark, large_tables):
+    lines = spark.createDataFrame([], FEEDS["order_line_feed"])
+    orders, products = (spark.createDataFrame([], f"{name} long, first_day date") for name in ("order_id", "product_id"))
+    assert _plan(check_order_details(lines, orders, products, None)).count("Exchange hashpartitioning") == 2
