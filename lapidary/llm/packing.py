@@ -62,7 +62,6 @@ class WordTokenizer(dict):
         letters = {c: alphabet.pre_tokenize_str(c.lower())[0][0] for c in map(chr, range(256)) if c.isalpha()}
         # Only letters whose own encoding the model reproduces are taken for plain.
         self._letters = {ord(c): to for c, to in letters.items() if self._plain(to) == self._encode(c)}
-        self._cores: dict[str, bytes] = {}
         self._tails: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
@@ -78,18 +77,16 @@ class WordTokenizer(dict):
             tail = text[len(core):]
             if tail not in self._tails:
                 self._tails[tail] = self._encode(tail) if tail else b""
-            letters = core.translate(self._letters)
-            known = self._cores.get(letters)
-            if known is None:
-                known = self._cores[letters] = self._plain(letters)
-            ids = known + self._tails[tail]
+            # Letters of either case have the same tokens, so each word is kept once for all its forms.
+            plain = core.lower().encode()
+            ids = self._plain(core.translate(self._letters)) if plain == word else self[plain] + self._tails[tail]
         else:
             ids = self._encode(text)
         self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> np.ndarray:
-        for cache in (self, self._cores, self._tails):
+        for cache in (self, self._tails):
             if len(cache) > CACHED_WORDS:
                 cache.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<i4")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from lapidary.llm import exact_dedup, near_dedup, passage_dedup, ranges, suffix_dedup
+from lapidary.llm import exact_dedup, near_dedup, passage_dedup, ranges, suffix_dedup, text_arrays
 from lapidary.llm.exact_dedup import exact_duplicates
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -159,3 +159,9 @@ def test_bounds_drop_few_pairs_at_the_threshold():
         right = np.where(rng.random(left.shape) < similarity, left, rng.integers(0, 256, left.shape, dtype=np.uint8))
         alive, _ = near_dedup.similar(left, right, near_dedup.least_matches())
         assert at_least <= len(alive) / len(left) <= at_most
+
+
+def test_one_table_of_powers_serves_all_lengths():
+    longest = text_arrays.powers(5000)
+    assert all(text_arrays.powers(n)[k] is longest[k] for n in (1, 70, 4096) for k in (0, 1))
+    assert np.all(longest[0][:5000] * longest[1][:5000] == 1)

@@ -123,3 +123,12 @@ def test_pipeline_stages_keep_columns_and_act(spark, odd, tmp_path):
             assert after.where("doc_id IN (8, 9)").count() == 1
         docs = after
     assert docs.count() > 0
+
+
+def test_a_word_is_kept_once_for_all_its_forms():
+    tokenizer = packing.WordTokenizer(packing.read_tokenizer())
+    forms = "ring Ring RING ring, Ring. café Café! Ã© x2"
+    plain = Tokenizer.from_str(packing.read_tokenizer()).encode(forms, add_special_tokens=False).ids
+    assert tokenizer.encode(forms.encode()).tolist() == plain
+    kept = [name for name, value in vars(tokenizer).items() if isinstance(value, dict) and "ring" in value]
+    assert b"ring" in tokenizer and not kept
