@@ -93,11 +93,14 @@ def refresh_facts(feeds, store: TableStore) -> DataFrame:
     days = pending_days(feeds, store, "refreshed")
     if not days:
         return spark.createDataFrame([], schema)
-    new = feeds.on(days)
-    named = written(new["order_feed"].select("order_id").unionByName(new["order_line_feed"].select("order_id")).distinct(), "named")
-    named = broadcast_if_small(named)
-    orders = latest_rows(feeds["order_feed"].join(named, "order_id", "left_semi"), "order_id")
-    lines = feeds["order_line_feed"].join(named, "order_id", "left_semi")
+    orders, lines = feeds["order_feed"], feeds["order_line_feed"]
+    # The first refresh restates every stored fact, so there is nothing to look up.
+    if not store.done_days("refreshed").isEmpty():
+        new = feeds.on(days)
+        named = written(new["order_feed"].select("order_id").unionByName(new["order_line_feed"].select("order_id")).distinct(), "named")
+        named = broadcast_if_small(named)
+        orders, lines = (rows.join(named, "order_id", "left_semi") for rows in (orders, lines))
+    orders = latest_rows(orders, "order_id")
     totals = line_totals(orders.select("order_id", "order_status", F.lit("9999-12-31").cast("date").alias("load_day")), lines)
     now = totals.withColumn("shipping_status", shipping_status())
 

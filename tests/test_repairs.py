@@ -7,13 +7,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lapidary.plans import repair
 from lapidary.plans.pipeline import run_operational, run_warehouse
 from lapidary.plans.repair import quarantined_rows, rebuild_store, refresh_facts, retry_quarantined
 from lapidary.plans.store import TableStore
 from lapidary.plans.text_loads import LAYER, load_text_feed
 from lapidary.plans.warehouse_runs import read_warehouse
 from lapidary.schemas import DATED_FEEDS, FEEDS, OPERATIONAL, OTHER_OPERATIONAL, WAREHOUSE
-from lapidary.session import new_work_dir
+from lapidary.session import new_work_dir, written
 from lapidary.sources.csv import write_feed_csv
 from lapidary.sources.feeds import Feeds
 from tests.bruteforce import load_feeds, simulate_dim_customer, simulate_facts, simulate_operational
@@ -101,6 +102,18 @@ def test_refresh_restates_only_what_changed(spark):
     assert refresh_facts(feeds, store).isEmpty()
 
 
+def test_only_later_refreshes_look_up_the_orders_of_new_files(spark, monkeypatch):
+    feeds, store = Feeds(spark, data_dir("sf0.001")).cut("2022-03-31"), TableStore(spark, new_work_dir(spark, "test-first-refresh"))
+    tables = []
+    monkeypatch.setattr(repair, "written", lambda df, purpose: tables.append(purpose) or written(df, purpose))
+    early = feeds.cut("2022-02-28")
+    run_warehouse(early, store)
+    refresh_facts(early, store)
+    assert tables == ["changed"]
+    refresh_facts(feeds, store)
+    assert tables == ["changed", "named", "changed"]
+
+
 def test_a_rebuilt_store_forgets_what_it_held(spark):
     feeds, store = Feeds(spark, data_dir("sf0.001")).cut("2022-06-30"), TableStore(spark, new_work_dir(spark, "test-rebuild"))
     first = {tuple(row) for row in rebuild_store(feeds, store).collect()}
